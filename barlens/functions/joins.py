@@ -1,0 +1,17 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DIMENSION_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """Mark a dimension table for broadcast only after counting it.
+
+    Above ``max_rows`` the table is returned unmarked and the planner falls back to a
+    shuffle join (or to adaptive execution's own runtime size check).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
