@@ -87,10 +87,16 @@ def rejection_reason(values: dict[str, Column] | None = None, ts: Column = F.col
 
 
 def kept_versions(raw: DataFrame, instruments: DataFrame, latest: bool = True) -> DataFrame:
-    """Valid kept bar versions before filling: ``feed_id, symbol, ts`` and the five bar columns."""
-    known = with_nulls_for_nan(with_canonical_symbol(raw)).join(catalogue(instruments), "symbol")
-    picked = pick_version(known, latest=latest)
-    return picked.where(rejection_reason().isNull()).select(*KEY, *BAR_COLS)
+    """Valid kept bar versions before filling: ``feed_id, symbol, ts``, the five bar columns and ``_chunk``.
+
+    Lines are shuffled once by (feed_id, symbol, day of ts).  The version pick, the per-day
+    carries, the fill and later row numbering all reuse that partitioning; a day holds at
+    most 1,440 bars of a series, so even the busiest series spreads over many tasks.
+    """
+    known = (with_nulls_for_nan(with_canonical_symbol(raw)).join(catalogue(instruments), "symbol")
+             .withColumn(S.CHUNK, S.day_chunk("ts")).repartition("feed_id", "symbol", S.CHUNK))
+    picked = pick_version(known, latest=latest, keys=["feed_id", "symbol", S.CHUNK, "ts"])
+    return picked.where(rejection_reason().isNull()).select(*KEY, *BAR_COLS, S.CHUNK)
 
 
 def fill_and_returns(versions: DataFrame, keys=S.BAR_KEYS, order: str = "ts") -> DataFrame:
@@ -109,22 +115,26 @@ def fill_and_returns(versions: DataFrame, keys=S.BAR_KEYS, order: str = "ts") ->
     prev_close = F.coalesce(F.lag("close").over(step), F.col("_c_close")).cast("double")
     close = F.col("close").cast("double")
     d = d.withColumn("log_return", F.when((close > 0) & (prev_close > 0), F.ln(close / prev_close)))
-    return d.drop(*carries.keys(), S.CHUNK)
+    return d.drop(*carries.keys())
 
 
 def forward_filled(versions: DataFrame, keys=S.BAR_KEYS, order: str = "ts") -> DataFrame:
     """Forward fill only (no return, nothing dropped)."""
-    return S.forward_fill(versions, keys, BAR_COLS, order)
+    return S.forward_fill(versions, keys, BAR_COLS, order).drop(S.CHUNK)
 
 
 def drop_incomplete(df: DataFrame, cols) -> DataFrame:
     return df.na.drop("any", subset=list(cols))
 
 
-def clean_bars(raw: DataFrame, instruments: DataFrame, latest: bool = True) -> DataFrame:
-    """Clean one-minute bars: one row per (feed_id, symbol, ts) with no NULLs and a log return."""
+def clean_bars(raw: DataFrame, instruments: DataFrame, latest: bool = True, keep_chunk: bool = False) -> DataFrame:
+    """Clean one-minute bars: one row per (feed_id, symbol, ts) with no NULLs and a log return.
+
+    ``keep_chunk`` keeps the day column the rows are partitioned by, for later ordered steps.
+    """
     filled = fill_and_returns(kept_versions(raw, instruments, latest=latest))
-    return drop_incomplete(filled, [*BAR_COLS, "log_return"]).select(*CLEAN_COLUMNS)
+    out = drop_incomplete(filled, [*BAR_COLS, "log_return"])
+    return out.select(*CLEAN_COLUMNS, *([S.CHUNK] if keep_chunk else []))
 
 
 def quarantine(raw: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def _reach(features: set[str], n: int, h: int) -> tuple[int, int]:
 
 
 def add_features(bars: DataFrame, keys: Sequence[str], features: Iterable[str], n: int = 20, h: int = 10,
-                 sequenced: bool = False, block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 sequenced: bool = False, block_rows: int = S.DEFAULT_BLOCK_ROWS,
+                 keep_block: bool = False) -> DataFrame:
     """Add the named feature columns to ``bars`` (needs ``ts`` and ``close``; ranges need ``high``/``low``).
 
     ``n`` is the rolling window in rows and ``h`` the label horizon.  One row out per row in.
@@ -95,7 +96,7 @@ def add_features(bars: DataFrame, keys: Sequence[str], features: Iterable[str],
             out = out.withColumn("average_true_range", S.full(F.avg, F.col("true_range"), prior, n))
         return out.drop("_pc")
 
-    out = S.over_blocks(d, keys, back, ahead, build, block_rows)
+    out = S.over_blocks(d, keys, back, ahead, build, block_rows, keep_block=keep_block)
     return out if sequenced else out.drop(S.RN)
 
 

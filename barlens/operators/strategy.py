@@ -71,7 +71,8 @@ def scorable_bars(bars: DataFrame, keys: Sequence[str], n: int, scorer: Scorer =
     The result carries ``_rn``, the position among the surviving rows of its series.
     """
     keys = list(keys)
-    d = FE.add_features(bars, keys, {"zscore_trailing", "rolling_volatility", "hour", "day_of_week"}, n)
+    d = FE.add_features(bars, keys, {"zscore_trailing", "rolling_volatility", "hour", "day_of_week"}, n,
+                        keep_block=True)
     d = (d.withColumnRenamed("zscore_trailing", "z").withColumnRenamed("rolling_volatility", "atr")
          .drop("rolling_mean").where(F.col("z").isNotNull()))
     return S.sequence(scorer(d), keys)
@@ -90,12 +91,12 @@ def score(bars: DataFrame, keys: Sequence[str] = S.BAR_KEYS, params: StrategyPar
         exit_close = F.lead(close, p.hold).over(w)
         return df.withColumn("raw_ret", (exit_close - close) * F.col("signal"))
 
-    d = S.over_blocks(d, keys, 0, p.hold, build)
+    d = S.over_blocks(d, keys, 0, p.hold, build, keep_block=True)
     d = d.withColumns({
         "tp_dist": F.col("atr") * p.tp_mult, "sl_dist": F.col("atr") * p.sl_mult})
     d = d.withColumn("clipped", clip_return(F.col("raw_ret"), F.col("sl_dist"), F.col("tp_dist")))
     d = d.withColumn("net_pnl", net_pnl(F.col("clipped"), F.col("signal"), p.spread))
-    return d if keep_rn else d.drop(S.RN)
+    return d if keep_rn else d.drop(S.RN, S.CHUNK)
 
 
 SCORED_COLUMNS = ["feed_id", "symbol", "ts", "close", "z", "atr", "hour", "day_of_week", "prob", "signal",
@@ -113,7 +114,7 @@ def trade_log(scored: DataFrame, keys: Sequence[str] = S.BAR_KEYS) -> DataFrame:
     numbered = S.sequence(trades, keys)
     return (numbered.withColumn("trade_no", (F.col(S.RN) + 1).cast("long"))
             .withColumn("side", F.when(F.col("signal") == 1, "long").otherwise("short"))
-            .drop(S.RN))
+            .drop(S.RN, S.CHUNK))
 
 
 def with_delayed_exits(scored_rn: DataFrame, keys: Sequence[str], delays: Sequence[int], hold: int) -> DataFrame:

@@ -121,9 +121,10 @@ WHERE rk = 1
 """
 
 
-def clean_bar_frame(spark: SparkSession, data_dir: str, latest: bool = True) -> DataFrame:
+def clean_bar_frame(spark: SparkSession, data_dir: str, latest: bool = True, keep_chunk: bool = False) -> DataFrame:
     """Lazy clean bars straight from the landing tables (the input of most other jobs)."""
-    return C.clean_bars(T.raw_bars(spark, data_dir), T.instruments(spark, data_dir), latest=latest)
+    return C.clean_bars(T.raw_bars(spark, data_dir), T.instruments(spark, data_dir), latest=latest,
+                        keep_chunk=keep_chunk)
 
 
 def write_clean_tables(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, str]:

@@ -187,8 +187,8 @@ FULL OUTER JOIN ({_summary_sql(_scored_sql(FIRST_VERSION_CLEAN_BARS_SQL), FIRST_
 
 def scored_frame(spark: SparkSession, data_dir: str, params: ST.StrategyParams = DEFAULTS,
                  long_gate: bool = False, keep_rn: bool = False, latest: bool = True) -> DataFrame:
-    return ST.score(clean_bar_frame(spark, data_dir, latest=latest), KEYS, params, long_gate=long_gate,
-                    keep_rn=keep_rn)
+    return ST.score(clean_bar_frame(spark, data_dir, latest=latest, keep_chunk=True), KEYS, params,
+                    long_gate=long_gate, keep_rn=keep_rn)
 
 
 def trades_frame(spark: SparkSession, data_dir: str, params: ST.StrategyParams = DEFAULTS) -> DataFrame:
@@ -206,7 +206,7 @@ def trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standin_summary(spark: SparkSession, data_dir: str, params: ST.StrategyParams = DEFAULTS,
                     latest: bool = True) -> DataFrame:
-    clean = clean_bar_frame(spark, data_dir, latest=latest)
+    clean = clean_bar_frame(spark, data_dir, latest=latest, keep_chunk=True)
     scored = ST.score(clean, KEYS, params)
     return M.summarize(scored.where(F.col("signal") != 0), KEYS, universe=M.series_universe(clean))
 
@@ -255,7 +255,7 @@ def symbol_strategy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strategy_summary_long_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_bar_frame(spark, data_dir)
+    clean = clean_bar_frame(spark, data_dir, keep_chunk=True)
     trades = ST.score(clean, KEYS, DEFAULTS, long_gate=True).where(F.col("signal") != 0)
     sides = trades.groupBy(*KEYS).agg(F.count(F.when(F.col("signal") == 1, 1)).alias("long_trades"),
                                       F.count(F.when(F.col("signal") == -1, 1)).alias("short_trades"))
@@ -267,7 +267,7 @@ def strategy_summary_long_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_stress_test(spark: SparkSession, data_dir: str, multiples=SPREAD_MULTIPLES) -> DataFrame:
     """One scoring pass; each trade is repeated once per spread multiple before the per-series summary."""
-    clean = clean_bar_frame(spark, data_dir)
+    clean = clean_bar_frame(spark, data_dir, keep_chunk=True)
     trades = ST.score(clean, KEYS, DEFAULTS).where(F.col("signal") != 0)
     mult = F.explode(F.array(*[F.lit(float(m)) for m in multiples])).alias("spread_multiple")
     priced = (trades.select(*KEYS, "ts", "clipped", mult)
@@ -282,7 +282,7 @@ def spread_stress_test(spark: SparkSession, data_dir: str, multiples=SPREAD_MULT
 
 
 def instrument_spread_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_bar_frame(spark, data_dir)
+    clean = clean_bar_frame(spark, data_dir, keep_chunk=True)
     costs = broadcast_if_small(T.instruments(spark, data_dir).select("symbol", "typical_spread"))
     trades = (ST.score(clean, KEYS, DEFAULTS).where(F.col("signal") != 0).join(costs, "symbol")
               .withColumn("net_pnl", F.col("clipped") - F.col("typical_spread")))
@@ -293,7 +293,7 @@ def instrument_spread_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_latency_stress(spark: SparkSession, data_dir: str, delays=LATENCY_DELAYS) -> DataFrame:
-    clean = clean_bar_frame(spark, data_dir)
+    clean = clean_bar_frame(spark, data_dir, keep_chunk=True)
     p = DEFAULTS
     scored = ST.score(clean, KEYS, p, keep_rn=True)
     wide = ST.with_delayed_exits(scored, KEYS, delays, p.hold).where(F.col("signal") != 0)

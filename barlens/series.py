@@ -46,33 +46,47 @@ def day_chunk(order: str = "ts") -> Column:
     return F.to_date(F.col(order))
 
 
+def with_chunk(df: DataFrame, order: str = "ts", chunk: Column | None = None) -> DataFrame:
+    """Ensure a ``_chunk`` column: an existing one is kept so its partitioning is reused."""
+    if chunk is not None:
+        return df.withColumn(CHUNK, chunk)
+    return df if CHUNK in df.columns else df.withColumn(CHUNK, day_chunk(order))
+
+
 def sequence(df: DataFrame, keys: Sequence[str], order: str = "ts", chunk: Column | None = None,
              tie_break: Sequence[str] = ()) -> DataFrame:
     """Add ``_rn``, the 0-based position of each row in its series ordered by ``order``.
 
-    ``chunk`` must not decrease along the order within a series; it bounds the size of each
-    row-numbering window.  ``(keys, order, *tie_break)`` should be unique.
+    Rows are numbered inside each (series, chunk) and offset by the row counts of earlier
+    chunks.  The chunk is ``chunk`` if given, else an existing ``_chunk`` column (kept, so
+    data already partitioned by it is not shuffled again), else the calendar day of
+    ``order``.  Chunks must not decrease along the order within a series.
     """
     keys = list(keys)
-    d = df.withColumn(CHUNK, day_chunk(order) if chunk is None else chunk)
+    kept = chunk is None and CHUNK in df.columns
+    d = with_chunk(df, order, chunk)
     counts = d.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, CHUNK, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
     inside = Window.partitionBy(*keys, CHUNK).orderBy(order, *tie_break)
-    return (d.join(offsets, [*keys, CHUNK])
-            .withColumn(RN, F.col("_off") + F.row_number().over(inside) - 1)
-            .drop("_off", CHUNK))
+    out = (d.join(offsets, [*keys, CHUNK])
+           .withColumn(RN, F.col("_off") + F.row_number().over(inside) - 1)
+           .drop("_off"))
+    return out if kept else out.drop(CHUNK)
 
 
 def over_blocks(df: DataFrame, keys: Sequence[str], lookback: int, lookahead: int,
                 build: Callable[[DataFrame, Window], DataFrame],
-                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS, keep_block: bool = False) -> DataFrame:
     """Apply ``build(df, w)`` with ``w = Window.partitionBy(*keys, _blk).orderBy(_rn)``.
 
     ``df`` must carry ``_rn`` (see ``sequence``).  Any frame used by ``build`` may reach at
     most ``lookback`` rows back and ``lookahead`` rows ahead, counted across chained steps.
+    With ``keep_block`` the row's block becomes its ``_chunk``, so a later ``sequence`` or
+    running value over the output reuses the block partitioning instead of reshuffling.
     """
     keys = list(keys)
+    df = df.drop(CHUNK)
     size = max(block_rows, 2 * max(lookback, lookahead, 1))
     blk = F.floor(F.col(RN) / size)
     pos = F.col(RN) - blk * size
@@ -84,7 +98,8 @@ def over_blocks(df: DataFrame, keys: Sequence[str], lookback: int, lookahead: in
     spread = (df.withColumn("_t", F.explode(F.filter(targets, lambda t: t.isNotNull())))
               .withColumn(BLOCK, F.col("_t.b")).withColumn(OWN, F.col("_t.own")).drop("_t"))
     w = Window.partitionBy(*keys, BLOCK).orderBy(RN)
-    return build(spread, w).where(F.col(OWN)).drop(OWN, BLOCK)
+    out = build(spread, w).where(F.col(OWN)).drop(OWN)
+    return out.withColumnRenamed(BLOCK, CHUNK) if keep_block else out.drop(BLOCK)
 
 
 def block_window(keys: Sequence[str]) -> Window:
@@ -106,7 +121,7 @@ def attach_carry(df: DataFrame, keys: Sequence[str], order: str, carries: dict[s
     Combine with windows over ``Window.partitionBy(*keys, "_chunk").orderBy(order)``.
     """
     keys = list(keys)
-    d = df.withColumn(CHUNK, day_chunk(order) if chunk is None else chunk)
+    d = with_chunk(df, order, chunk)
     per_chunk = []
     for name, (kind, column) in carries.items():
         c = F.col(column)
@@ -143,8 +158,8 @@ def running_sum(df: DataFrame, keys: Sequence[str], value: str, out: str, order:
     """Running sum of ``value`` per series (NULLs skipped); NULL on rows where ``value`` is NULL."""
     d = attach_carry(df, keys, order, {"_carry_sum": ("sum", value)}, chunk)
     inside = F.coalesce(F.sum(value).over(chunk_window(keys, order)), F.lit(0.0))
-    return (d.withColumn(out, F.when(F.col(value).isNotNull(), inside + F.coalesce(F.col("_carry_sum"), F.lit(0.0))))
-            .drop("_carry_sum", CHUNK))
+    d = d.withColumn(out, F.when(F.col(value).isNotNull(), inside + F.coalesce(F.col("_carry_sum"), F.lit(0.0))))
+    return _restore(df, d.drop("_carry_sum"))
 
 
 def running_max(df: DataFrame, keys: Sequence[str], value: str, out: str, order: str = "ts",
@@ -157,7 +172,7 @@ def running_max(df: DataFrame, keys: Sequence[str], value: str, out: str, order:
     best = F.greatest(F.max(value).over(chunk_window(keys, order)), F.col("_carry_max"))
     if seed is not None:
         best = F.greatest(best, F.lit(float(seed)))
-    return d.withColumn(out, F.when(F.col(value).isNotNull(), best)).drop("_carry_max", CHUNK)
+    return _restore(df, d.withColumn(out, F.when(F.col(value).isNotNull(), best)).drop("_carry_max"))
 
 
 def forward_fill(df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = "ts",
@@ -166,4 +181,9 @@ def forward_fill(df: DataFrame, keys: Sequence[str], columns: Sequence[str], ord
     d = attach_carry(df, keys, order, {f"_carry_{c}": ("last", c) for c in columns}, chunk)
     w = chunk_window(keys, order)
     filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(w), F.col(f"_carry_{c}")) for c in columns}
-    return d.withColumns(filled).drop(*[f"_carry_{c}" for c in columns], CHUNK)
+    return _restore(df, d.withColumns(filled).drop(*[f"_carry_{c}" for c in columns]))
+
+
+def _restore(original: DataFrame, result: DataFrame) -> DataFrame:
+    """Keep ``_chunk`` only when the input already had it."""
+    return result if CHUNK in original.columns else result.drop(CHUNK)
