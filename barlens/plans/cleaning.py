@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlens.operators import clean as C
-from barlens.session import fresh_dir
+from barlens.session import cut_lineage, fresh_dir
 from barlens.sources import tables as T
 from barlens.sources.sinks import write_parquet
 
@@ -121,10 +121,16 @@ WHERE rk = 1
 """
 
 
-def clean_bar_frame(spark: SparkSession, data_dir: str, latest: bool = True, keep_chunk: bool = False) -> DataFrame:
-    """Lazy clean bars straight from the landing tables (the input of most other jobs)."""
-    return C.clean_bars(T.raw_bars(spark, data_dir), T.instruments(spark, data_dir), latest=latest,
-                        keep_chunk=keep_chunk)
+def clean_bar_frame(spark: SparkSession, data_dir: str, latest: bool = True, keep_chunk: bool = False,
+                    materialize: bool = False) -> DataFrame:
+    """Clean bars straight from the landing tables (the input of most other jobs).
+
+    Lazy by default; ``materialize`` writes them to the reliable checkpoint folder first,
+    for jobs that branch several times over the same bars.
+    """
+    df = C.clean_bars(T.raw_bars(spark, data_dir), T.instruments(spark, data_dir), latest=latest,
+                      keep_chunk=keep_chunk)
+    return cut_lineage(df) if materialize else df
 
 
 def write_clean_tables(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, str]:

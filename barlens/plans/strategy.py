@@ -15,6 +15,7 @@ from barlens.functions.joins import broadcast_if_small
 from barlens.operators import metrics as M
 from barlens.operators import strategy as ST
 from barlens.plans.cleaning import CLEAN_BARS_SQL, FIRST_VERSION_CLEAN_BARS_SQL, clean_bar_frame
+from barlens.session import cut_lineage
 from barlens.sources import tables as T
 
 KEYS = list(S.BAR_KEYS)
@@ -27,10 +28,11 @@ _STANDIN_PROB = "CAST((hour(ts) * 7 + minute(ts) * 31) % 100 AS DOUBLE) / 100"
 
 def _scored_sql(clean_sql: str = CLEAN_BARS_SQL, long_gate: bool = False, spread: str = "0.0001",
                 n: int = 20, z_thr: float = 2.0, p_min: float = 0.5, tp: float = 1.0, sl: float = 1.0,
-                hold: int = 5) -> str:
+                hold: int = 5, ranges: bool = False) -> str:
     long_prob = "1 - prob" if long_gate else "prob"
+    extra = "high, low, " if ranges else ""
     return f"""
-SELECT feed_id, symbol, ts, close, z, atr, hour, day_of_week, prob, signal, raw_ret, clipped,
+SELECT feed_id, symbol, ts, {extra}close, z, atr, hour, day_of_week, prob, signal, raw_ret, clipped,
        CASE WHEN signal <> 0 THEN clipped - {spread} ELSE 0.0 END + 0.0 AS net_pnl
 FROM (
   SELECT *, CASE WHEN raw_ret IS NOT NULL THEN least(greatest(raw_ret, -(atr * {sl})), atr * {tp}) END AS clipped
@@ -41,7 +43,7 @@ FROM (
       SELECT *, CAST(CASE WHEN z > {z_thr} AND prob > {p_min} THEN -1
                           WHEN z < -{z_thr} AND {long_prob} > {p_min} THEN 1 ELSE 0 END AS INTEGER) AS signal
       FROM (
-        SELECT feed_id, symbol, ts, close, z, atr, CAST(hour(ts) AS INTEGER) AS hour,
+        SELECT feed_id, symbol, ts, {extra}close, z, atr, CAST(hour(ts) AS INTEGER) AS hour,
                CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week, {_STANDIN_PROB} AS prob
         FROM (
           SELECT *, CASE WHEN atr <> 0 THEN (close::DOUBLE - rm) / atr END AS z
@@ -187,12 +189,13 @@ FULL OUTER JOIN ({_summary_sql(_scored_sql(FIRST_VERSION_CLEAN_BARS_SQL), FIRST_
 
 def scored_frame(spark: SparkSession, data_dir: str, params: ST.StrategyParams = DEFAULTS,
                  long_gate: bool = False, keep_rn: bool = False, latest: bool = True) -> DataFrame:
-    return ST.score(clean_bar_frame(spark, data_dir, latest=latest, keep_chunk=True), KEYS, params,
-                    long_gate=long_gate, keep_rn=keep_rn)
+    """Scored one-minute bars, materialised once so the report steps branch from a short lineage."""
+    return cut_lineage(ST.score(clean_bar_frame(spark, data_dir, latest=latest, keep_chunk=True), KEYS, params,
+                                long_gate=long_gate, keep_rn=keep_rn))
 
 
 def trades_frame(spark: SparkSession, data_dir: str, params: ST.StrategyParams = DEFAULTS) -> DataFrame:
-    return ST.trade_log(scored_frame(spark, data_dir, params))
+    return cut_lineage(ST.trade_log(scored_frame(spark, data_dir, params)))
 
 
 def scored_bars_standin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +209,7 @@ def trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standin_summary(spark: SparkSession, data_dir: str, params: ST.StrategyParams = DEFAULTS,
                     latest: bool = True) -> DataFrame:
-    clean = clean_bar_frame(spark, data_dir, latest=latest, keep_chunk=True)
+    clean = clean_bar_frame(spark, data_dir, latest=latest, keep_chunk=True, materialize=True)
     scored = ST.score(clean, KEYS, params)
     return M.summarize(scored.where(F.col("signal") != 0), KEYS, universe=M.series_universe(clean))
 
@@ -255,7 +258,7 @@ def symbol_strategy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strategy_summary_long_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_bar_frame(spark, data_dir, keep_chunk=True)
+    clean = clean_bar_frame(spark, data_dir, keep_chunk=True, materialize=True)
     trades = ST.score(clean, KEYS, DEFAULTS, long_gate=True).where(F.col("signal") != 0)
     sides = trades.groupBy(*KEYS).agg(F.count(F.when(F.col("signal") == 1, 1)).alias("long_trades"),
                                       F.count(F.when(F.col("signal") == -1, 1)).alias("short_trades"))
@@ -267,7 +270,7 @@ def strategy_summary_long_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_stress_test(spark: SparkSession, data_dir: str, multiples=SPREAD_MULTIPLES) -> DataFrame:
     """One scoring pass; each trade is repeated once per spread multiple before the per-series summary."""
-    clean = clean_bar_frame(spark, data_dir, keep_chunk=True)
+    clean = clean_bar_frame(spark, data_dir, keep_chunk=True, materialize=True)
     trades = ST.score(clean, KEYS, DEFAULTS).where(F.col("signal") != 0)
     mult = F.explode(F.array(*[F.lit(float(m)) for m in multiples])).alias("spread_multiple")
     priced = (trades.select(*KEYS, "ts", "clipped", mult)
@@ -282,7 +285,7 @@ def spread_stress_test(spark: SparkSession, data_dir: str, multiples=SPREAD_MULT
 
 
 def instrument_spread_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_bar_frame(spark, data_dir, keep_chunk=True)
+    clean = clean_bar_frame(spark, data_dir, keep_chunk=True, materialize=True)
     costs = broadcast_if_small(T.instruments(spark, data_dir).select("symbol", "typical_spread"))
     trades = (ST.score(clean, KEYS, DEFAULTS).where(F.col("signal") != 0).join(costs, "symbol")
               .withColumn("net_pnl", F.col("clipped") - F.col("typical_spread")))
@@ -293,7 +296,7 @@ def instrument_spread_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_latency_stress(spark: SparkSession, data_dir: str, delays=LATENCY_DELAYS) -> DataFrame:
-    clean = clean_bar_frame(spark, data_dir, keep_chunk=True)
+    clean = clean_bar_frame(spark, data_dir, keep_chunk=True, materialize=True)
     p = DEFAULTS
     scored = ST.score(clean, KEYS, p, keep_rn=True)
     wide = ST.with_delayed_exits(scored, KEYS, delays, p.hold).where(F.col("signal") != 0)
@@ -344,3 +347,90 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select(*KEYS, F.col("b.trades").alias("trades_first"), F.col("a.trades").alias("trades_final"),
                     F.col("b.net_profit").alias("net_profit_first"), F.col("a.net_profit").alias("net_profit_final"),
                     (F.col("a.net_profit") - F.col("b.net_profit")).alias("net_profit_change"))
+
+
+def _summary_of_trades_sql(trades_sql: str, universe_sql: str, keys: str) -> str:
+    """Summary SQL over a trade table (``net_pnl``, ``ts``) and the list of rows that must appear."""
+    return f"""
+WITH t AS ({trades_sql}),
+d AS (SELECT *, sum(net_pnl) OVER (PARTITION BY {keys} ORDER BY ts ROWS UNBOUNDED PRECEDING) AS cum
+      FROM t WHERE net_pnl IS NOT NULL),
+dd AS (SELECT {keys}, min(cum - pk) AS max_drawdown
+       FROM (SELECT *, max(cum) OVER (PARTITION BY {keys} ORDER BY ts ROWS UNBOUNDED PRECEDING) AS pk FROM d) x
+       GROUP BY {keys}),
+tot AS (SELECT {keys}, count(*) AS trades, coalesce(sum(net_pnl), 0.0) AS net_profit,
+               coalesce(sum(CASE WHEN net_pnl > 0 THEN net_pnl END), 0.0) AS g,
+               abs(coalesce(sum(CASE WHEN net_pnl < 0 THEN net_pnl END), 0.0)) AS l
+        FROM t GROUP BY {keys})
+SELECT u.*, CAST(coalesce(trades, 0) AS BIGINT) AS trades, coalesce(net_profit, 0.0) AS net_profit,
+       coalesce(CASE WHEN l > 0 THEN g / l ELSE 0.0 END, 0.0) AS profit_factor, max_drawdown
+FROM ({universe_sql}) u LEFT JOIN tot USING ({keys}) LEFT JOIN dd USING ({keys})
+"""
+
+
+_SERIES_SQL = f"SELECT DISTINCT feed_id, symbol FROM ({CLEAN_BARS_SQL}) c"
+_W = "PARTITION BY feed_id, symbol ORDER BY ts"
+
+# entry_latency_stress (delays 0, 1, 2): entry and time exit moved d surviving rows later.
+ENTRY_LATENCY_STRESS_SQL = _summary_of_trades_sql(
+    " UNION ALL ".join(f"""
+SELECT feed_id, symbol, {d} AS delay_bars, ts,
+       CASE WHEN raw IS NOT NULL THEN least(greatest(raw, -atr), atr) END - 0.0001 AS net_pnl
+FROM (SELECT feed_id, symbol, ts, atr, signal,
+             (lead(close::DOUBLE, {d + 5}) OVER ({_W}) - lead(close::DOUBLE, {d}) OVER ({_W})) * signal AS raw
+      FROM ({SCORED_BARS_STANDIN_SQL}) s) x WHERE signal <> 0""" for d in LATENCY_DELAYS),
+    f"SELECT feed_id, symbol, CAST(d AS INTEGER) AS delay_bars FROM ({_SERIES_SQL}) s, "
+    "(VALUES (0), (1), (2)) v(d)",
+    "feed_id, symbol, delay_bars")
+
+# open_trade_exposure (hold 5): unit trades still open on each scored bar and their net side.
+OPEN_TRADE_EXPOSURE_SQL = f"""
+SELECT feed_id, symbol, ts,
+       CAST(count(CASE WHEN signal <> 0 THEN 1 END) OVER w AS INTEGER) AS open_trades,
+       CAST(coalesce(sum(signal) OVER w, 0) AS INTEGER) AS net_position
+FROM ({SCORED_BARS_STANDIN_SQL}) s
+WINDOW w AS ({_W} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+_LEADS = ",\n".join(
+    f"lead(ts, {k}) OVER ({_W}) AS ts{k}, lead(high::DOUBLE, {k}) OVER ({_W}) AS h{k}, "
+    f"lead(low::DOUBLE, {k}) OVER ({_W}) AS l{k}, lead(close::DOUBLE, {k}) OVER ({_W}) AS c{k}"
+    for k in range(1, 6))
+_TP = {k: f"(ts{k} IS NOT NULL AND CASE WHEN signal = 1 THEN h{k} >= close::DOUBLE + atr "
+          f"ELSE l{k} <= close::DOUBLE - atr END)" for k in range(1, 6)}
+_SL = {k: f"(ts{k} IS NOT NULL AND CASE WHEN signal = 1 THEN l{k} <= close::DOUBLE - atr "
+          f"ELSE h{k} >= close::DOUBLE + atr END)" for k in range(1, 6)}
+_HIT = "CASE " + " ".join(f"WHEN {_TP[k]} OR {_SL[k]} THEN {k}" for k in range(1, 6)) + " END"
+
+# first_touch_exits (defaults): first of the next five rows reaching a barrier, else the time exit.
+FIRST_TOUCH_EXITS_SQL = f"""
+SELECT feed_id, symbol, ts, exit_ts, reason, ret, ret - 0.0001 AS net FROM (
+  SELECT feed_id, symbol, ts,
+         CASE {" ".join(f"WHEN hit = {k} THEN ts{k}" for k in range(1, 6))} WHEN ts5 IS NOT NULL THEN ts5 END AS exit_ts,
+         CASE {" ".join(f"WHEN hit = {k} AND {_SL[k]} THEN 'stop'" for k in range(1, 6))}
+              WHEN hit IS NOT NULL THEN 'take_profit' WHEN ts5 IS NOT NULL THEN 'time' ELSE 'open' END AS reason,
+         CASE {" ".join(f"WHEN hit = {k} AND {_SL[k]} THEN -atr" for k in range(1, 6))}
+              WHEN hit IS NOT NULL THEN atr WHEN ts5 IS NOT NULL THEN (c5 - close::DOUBLE) * signal END + 0.0 AS ret
+  FROM (SELECT *, {_HIT} AS hit FROM (SELECT s.*, {_LEADS} FROM ({_scored_sql(ranges=True)}) s) a WHERE signal <> 0) b
+) c
+"""
+
+# barrier_outcome_stats: trades, mean and total net per exit reason and series.
+BARRIER_OUTCOME_STATS_SQL = f"""
+SELECT feed_id, symbol, reason, count(*) AS trades, avg(net) AS avg_net, sum(net) AS total_net,
+       count(*) / sum(count(*)) OVER (PARTITION BY feed_id, symbol) AS share
+FROM ({FIRST_TOUCH_EXITS_SQL}) x GROUP BY 1, 2, 3
+"""
+
+# drawdown_episodes: maximal runs of trades below the running peak of trade equity.
+DRAWDOWN_EPISODES_SQL = f"""
+WITH t AS (SELECT feed_id, symbol, ts, net_pnl FROM ({TRADE_LOG_SQL}) x WHERE net_pnl IS NOT NULL),
+c AS (SELECT *, sum(net_pnl) OVER w AS cum FROM t WINDOW w AS ({_W} ROWS UNBOUNDED PRECEDING)),
+p AS (SELECT *, max(cum) OVER w AS peak, lead(ts) OVER ({_W}) AS next_ts FROM c
+      WINDOW w AS ({_W} ROWS UNBOUNDED PRECEDING)),
+u AS (SELECT *, last_value(CASE WHEN cum >= peak THEN ts END IGNORE NULLS) OVER (
+                  {_W} ROWS UNBOUNDED PRECEDING) AS peak_ts FROM p)
+SELECT feed_id, symbol, peak_ts, max(peak) AS peak_value, arg_min(ts, (cum - peak, ts)) AS trough_ts,
+       min(cum - peak) AS depth, arg_max_null(next_ts, ts) AS recovery_ts, count(*) AS trades_under
+FROM u WHERE cum < peak GROUP BY 1, 2, 3
+"""
