@@ -28,8 +28,9 @@ def bucket_start(ts: Column, width: Column | int) -> Column:
 
 
 def _ohlcv_aggs() -> list[Column]:
-    return [F.min_by("open", "ts").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
-            F.max_by("close", "ts").alias("close"), F.sum("volume").cast("float").alias("volume")]
+    """Aggregates over rows that keep their own minute in ``_minute`` while ``ts`` names the bucket."""
+    return [F.min_by("open", "_minute").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+            F.max_by("close", "_minute").alias("close"), F.sum("volume").cast("float").alias("volume")]
 
 
 def resample_ohlcv(bars: DataFrame, width: int = 5, keys: Sequence[str] = S.BAR_KEYS) -> DataFrame:
@@ -38,7 +39,7 @@ def resample_ohlcv(bars: DataFrame, width: int = 5, keys: Sequence[str] = S.BAR_
     check_width(width)
     if width == 1:
         return bars.select(*keys, "ts", *BAR_COLS)
-    return (bars.withColumn("ts", bucket_start(F.col("ts"), width))
+    return (bars.select(*keys, bucket_start(F.col("ts"), width).alias("ts"), F.col("ts").alias("_minute"), *BAR_COLS)
             .groupBy(*keys, "ts").agg(*_ohlcv_aggs()))
 
 
@@ -58,7 +59,8 @@ def multi_timeframe_bars(bars: DataFrame, keys: Sequence[str] = S.BAR_KEYS,
         choice = F.explode(F.array(*[F.struct(F.lit(t).alias("tf"), F.lit(w).alias("w")) for t, w in wide]))
         exploded = (bars.select(*keys, "ts", *BAR_COLS, choice.alias("_tf"))
                     .select(F.col("_tf.tf").alias("timeframe"), *keys,
-                            bucket_start(F.col("ts"), F.col("_tf.w")).alias("ts"), *BAR_COLS))
+                            bucket_start(F.col("ts"), F.col("_tf.w")).alias("ts"), F.col("ts").alias("_minute"),
+                            *BAR_COLS))
         parts.append(exploded.groupBy("timeframe", *keys, "ts").agg(*_ohlcv_aggs()))
     out = parts[0]
     for p in parts[1:]:

@@ -67,12 +67,13 @@ def pick_version(df: DataFrame, latest: bool = True, keys=KEY, extra_aggs=()) ->
                       *[c for c in out.columns if c not in (*keys, "_v")])
 
 
-def rejection_reason(values: dict[str, Column] | None = None, ts: Column = F.col("ts")) -> Column:
+def rejection_reason(values: dict[str, Column] | None = None, ts: Column | None = None) -> Column:
     """First broken rule of a kept version, or NULL when the version is valid.
 
     ``values`` maps each bar column to the expression to check (the columns themselves by
     default); the rules only fire on present values.
     """
+    ts = F.col("ts") if ts is None else ts
     o, h, l, c, v = ((values or {}).get(x, F.col(x)) for x in BAR_COLS)
 
     def broken(cond: Column) -> Column:

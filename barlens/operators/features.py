@@ -24,7 +24,7 @@ from barlens.functions.calendar import day_of_week, hour_of
 PRIOR = {"prior_mean", "prior_std", "zscore_prior"}
 TRAILING = {"rolling_mean", "rolling_volatility", "zscore_trailing"}
 RANGE = {"true_range", "average_true_range"}
-ALL_FEATURES = PRIOR | TRAILING | RANGE | {"log_return", "target", "hour", "day_of_week"}
+ALL_FEATURES = PRIOR | TRAILING | RANGE | {"log_return", "target", "label_known", "hour", "day_of_week"}
 
 
 def _reach(features: set[str], n: int, h: int) -> tuple[int, int]:
@@ -37,7 +37,7 @@ def _reach(features: set[str], n: int, h: int) -> tuple[int, int]:
         back = max(back, n - 1)
     if "average_true_range" in features:
         back = max(back, n + 1)
-    ahead = h if "target" in features else 0
+    ahead = h if features & {"target", "label_known"} else 0
     return back, ahead
 
 
@@ -71,9 +71,10 @@ def add_features(bars: DataFrame, keys: Sequence[str], features: Iterable[str],
             cols["rolling_volatility"] = S.full(F.stddev_samp, close, trail, n)
         if wanted & ({"log_return"} | RANGE):
             cols["_pc"] = F.lag(close, 1).over(w)
-        if "target" in wanted:
+        if wanted & {"target", "label_known"}:
             ahead_close = F.lead(close, h).over(w)
             cols["target"] = F.when(ahead_close < close, 1).otherwise(0).cast("int")
+            cols["label_known"] = ahead_close.isNotNull()
         out = df.withColumns(cols) if cols else df
         derived = {}
         if "zscore_prior" in wanted:
@@ -101,19 +102,24 @@ def add_features(bars: DataFrame, keys: Sequence[str], features: Iterable[str],
 
 
 def training_features(bars: DataFrame, keys: Sequence[str], n: int = 20, h: int = 10,
-                      feature_set: str = "prior") -> DataFrame:
+                      feature_set: str = "prior", with_known: bool = False) -> DataFrame:
     """``z_score, atr, hour, day_of_week, target`` per bar, before any filtering.
 
     ``feature_set="prior"`` uses the training definitions; ``"trailing"`` the scoring ones,
     so that model inputs match between training and scoring.
     """
+    extra = {"label_known"} if with_known else set()
     if feature_set == "prior":
-        d = add_features(bars, keys, {"zscore_prior", "average_true_range", "hour", "day_of_week", "target"}, n, h)
-        return d.withColumnRenamed("zscore_prior", "z_score").withColumnRenamed("average_true_range", "atr")
-    if feature_set == "trailing":
-        d = add_features(bars, keys, {"zscore_trailing", "rolling_volatility", "hour", "day_of_week", "target"}, n, h)
-        return d.withColumnRenamed("zscore_trailing", "z_score").withColumnRenamed("rolling_volatility", "atr")
-    raise ValueError(f"unknown feature set {feature_set!r}")
+        d = add_features(bars, keys, {"zscore_prior", "average_true_range", "hour", "day_of_week", "target"} | extra,
+                         n, h)
+        d = d.withColumnRenamed("zscore_prior", "z_score").withColumnRenamed("average_true_range", "atr")
+    elif feature_set == "trailing":
+        d = add_features(bars, keys, {"zscore_trailing", "rolling_volatility", "hour", "day_of_week", "target"} | extra,
+                         n, h)
+        d = d.withColumnRenamed("zscore_trailing", "z_score").withColumnRenamed("rolling_volatility", "atr")
+    else:
+        raise ValueError(f"unknown feature set {feature_set!r}")
+    return d if with_known else d.drop("label_known")
 
 
 def training_set(bars: DataFrame, keys: Sequence[str], cutoff, n: int = 20, h: int = 10,
