@@ -59,10 +59,14 @@ def late_files(files: DataFrame, raw: DataFrame, grace_hours: float = 24.0) -> D
 
 
 def conflicting_versions(raw: DataFrame) -> DataFrame:
-    """Bar keys whose delivered versions disagree, with the first and final close."""
+    """Bar keys whose delivered versions disagree, with the first and final close.
+
+    Versions are ordered by ``(loaded_at, file_id)`` and then by their values (NULL lowest),
+    the same order the clean bars use, so repeated keys inside one file resolve the same way.
+    """
     d = (raw.withColumn("symbol", canonical_symbol(F.col("symbol"))).where(F.col("ts").isNotNull())
          .withColumns({c: nan_as_null(F.col(c)) for c in BAR_COLS}))
-    order = F.struct("loaded_at", "file_id")
+    order = F.struct("loaded_at", "file_id", *BAR_COLS)
     key = ["feed_id", "symbol", "ts"]
     agg = d.groupBy(*key).agg(
         F.count_distinct(F.struct(*BAR_COLS)).alias("versions"),

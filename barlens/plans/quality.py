@@ -35,12 +35,19 @@ WITH d AS (
          CASE WHEN isnan(open) THEN NULL ELSE open END AS open, CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
          CASE WHEN isnan(low) THEN NULL ELSE low END AS low, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
          CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
-  FROM raw_bars WHERE ts IS NOT NULL)
+  FROM raw_bars WHERE ts IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY feed_id, symbol, ts ORDER BY loaded_at, file_id, open NULLS FIRST,
+              high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, volume NULLS FIRST) AS up,
+            row_number() OVER (PARTITION BY feed_id, symbol, ts ORDER BY loaded_at DESC, file_id DESC,
+              open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
+              volume DESC NULLS LAST) AS down
+  FROM d)
 SELECT feed_id, symbol, ts, count(DISTINCT (open, high, low, close, volume)) AS versions,
-       arg_min(close, (loaded_at, file_id)) AS first_close, arg_max(close, (loaded_at, file_id)) AS final_close,
-       CAST(arg_max(close, (loaded_at, file_id)) AS DOUBLE) - CAST(arg_min(close, (loaded_at, file_id)) AS DOUBLE)
+       max(close) FILTER (WHERE up = 1) AS first_close, max(close) FILTER (WHERE down = 1) AS final_close,
+       CAST(max(close) FILTER (WHERE down = 1) AS DOUBLE) - CAST(max(close) FILTER (WHERE up = 1) AS DOUBLE)
          AS close_change
-FROM d GROUP BY 1, 2, 3 HAVING count(DISTINCT (open, high, low, close, volume)) >= 2
+FROM r GROUP BY 1, 2, 3 HAVING count(DISTINCT (open, high, low, close, volume)) >= 2
 """
 
 # unknown_symbol_rows: raw spellings that are not exactly a catalogue symbol.
