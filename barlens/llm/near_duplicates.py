@@ -5,8 +5,9 @@ their minwise tokens: a node holds the documents that agree on all tokens of its
 node with too many documents branches again on a further token.  Within the nodes documents are
 compared and each link is confirmed on the full sets.  Sets that are equal are one node member,
 however many documents share them, and a node first links its members to its smallest one, so a
-large group of near copies costs a pair per member.  Members that stay apart after that are
-compared with all others of their node.
+large group of near copies costs a pair per member.  Nodes whose members are still apart after
+that are compared exhaustively; a large one is split, and the members outside its main component
+meet every part.
 """
 
 from __future__ import annotations
@@ -130,22 +131,33 @@ def _confirm_task(percent: int):
     return run
 
 
+def shared_counts(sets: list[np.ndarray], tile: int = 4096) -> np.ndarray:
+    """Number of common elements of every two sets, as products of 0/1 membership tiles."""
+    sizes = [len(s) for s in sets]
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    for lo in range(0, len(values), tile):
+        a, b = np.searchsorted(column, (lo, lo + tile))
+        member = np.zeros((len(sets), tile), np.float32)
+        member[row[a:b], column[a:b] - lo] = 1
+        out += member @ member.T
+    return out.astype(np.int64)
+
+
 def _apart_task(percent: int):
-    """Pairs of a node's members in different components whose sketches are near enough to be a link."""
+    """Links between a node's members of different components: one per member and component it touches."""
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids, comp = table["doc_id"].to_numpy(), table["component_id"].to_numpy()
-        tokens = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(len(ids), -1)
-        share = percent / 100
-        least = tokens.shape[1] * (share - 5 * (share * (1 - share) / tokens.shape[1]) ** 0.5)
-        a, b = [], []
-        for i in range(len(ids) - 1):
-            other = np.flatnonzero(comp[i + 1:] != comp[i]) + i + 1
-            near = other[(tokens[other] == tokens[i]).sum(axis=1) >= least]
-            a.append(np.minimum(ids[i], ids[near]))
-            b.append(np.maximum(ids[i], ids[near]))
-        return pa.table({"a": np.concatenate(a) if a else np.zeros(0, np.int64), "b": np.concatenate(b) if b else np.zeros(0, np.int64)},
-                        schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        n, shared = np.array([len(s) for s in sets]), shared_counts(sets)
+        linked = (100 * shared >= percent * (n[:, None] + n[None, :] - shared)) & (comp[:, None] < comp[None, :])
+        i, j = np.nonzero(linked)
+        _, first = np.unique(np.stack((i, comp[j])), axis=1, return_index=True)
+        return pa.table({"a": ids[i[first]], "b": ids[j[first]]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
     return run
 
 
@@ -229,12 +241,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: i
     found = _store(connected_components(links), "components")
     labelled = (members.select("node", F.col("b").alias("doc_id")).join(found, "doc_id", "left")
                 .withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    split = labelled.groupBy("node").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"),
-                                         F.count("*").alias("size")).where("lo <> hi and size > 2").select("node")
-    apart = (labelled.join(split, "node", "left_semi").join(reps.select("doc_id", "sketch"), "doc_id")
-             .groupBy("node").applyInArrow(_apart_task(percent), "a long, b long").distinct()
-             .join(pairs, ["a", "b"], "left_anti"))
-    links = links.unionByName(confirmed(apart))
+    mixed = (labelled.groupBy("node").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"),
+                                          F.mode("component_id").alias("main"), F.count("*").alias("size"))
+             .where("lo <> hi and size > 2").select("node", "main", F.ceil(F.col("size") / node_limit / 10).cast("int").alias("parts")))
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    apart = (labelled.join(mixed, "node")
+             .withColumn("part", F.explode(F.when(F.col("component_id") == F.col("main"), F.array(F.pmod(F.hash("doc_id"), "parts"))).otherwise(every)))
+             .join(sets, "doc_id").select("node", "part", "doc_id", "component_id", "shingles")
+             .groupBy("node", "part").applyInArrow(_apart_task(percent), "a long, b long"))
+    links = links.unionByName(apart)
     groups = connected_components(links)
     by_set = reps.join(groups, "doc_id", "left").select(
         "set_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
