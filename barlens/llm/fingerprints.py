@@ -83,30 +83,47 @@ def with_fingerprint(df: DataFrame, text: str = "text", name: str = "fingerprint
 def successors(docs: DataFrame) -> DataFrame:
     """Each doc_id with the next one in descending order (``next_id``); the largest follows the smallest.
 
-    Ids are dealt out by range, so no task sees them all: only each range's largest is compared across ranges.
+    ``n_chars`` is the length of its longest text, and ``text_hash`` tells which text stands for a
+    repeated doc_id.  Ids are dealt out by range, so no task sees them all: only each range's largest
+    is compared across ranges.
     """
     path = fresh_dir(docs.sparkSession, "order")
-    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.length(F.coalesce("text", F.lit("")))).alias("n_chars"))
+    text = F.coalesce("text", F.lit(""))
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.length(text)).alias("n_chars"), F.min(F.xxhash64(text)).alias("text_hash"))
     ids.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()).write.parquet(path)
     ids = docs.sparkSession.read.parquet(path)
     tops = ids.groupBy("part").agg(F.max("doc_id").alias("top"))
     below = (tops.withColumn("below", F.lag("top").over(W.orderBy("part"))).crossJoin(tops.agg(F.max("top").alias("highest")))
              .select("part", F.coalesce("below", "highest").alias("below")))
     return (ids.withColumn("inside", F.lead("doc_id").over(W.partitionBy("part").orderBy(F.desc("doc_id")))).join(below, "part")
-            .select("doc_id", "n_chars", F.coalesce("inside", "below").alias("next_id")))
+            .select("doc_id", "n_chars", "text_hash", F.coalesce("inside", "below").alias("next_id")))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy whose second half comes from the next document."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    path = fresh_dir(spark, "successors")
+def with_edited_copies(docs: DataFrame) -> DataFrame:
+    """Texts with a copy whose second half comes from the next document, in descending order of ``doc_id``.
+
+    Returns ``doc_id``, ``text`` (NULL as empty), ``n_chars``, ``edited`` and ``next_lanes``, the next
+    document's fingerprint, for every row that has a doc_id.  If rows repeat a doc_id, one of its texts
+    stands for it as the next document.  Other columns are ignored.
+    """
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
+    path = fresh_dir(docs.sparkSession, "successors")
     successors(docs).write.parquet(path)
-    order = spark.read.parquet(path)
-    given = docs.join(order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to_id"), "n_chars"), "doc_id")
+    order = docs.sparkSession.read.parquet(path)
+    hashes = order.select("doc_id", "text_hash")
+    before = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to_id"), F.col("n_chars").alias("to_chars"))
+    nth = F.count("*").over(W.partitionBy("doc_id").rowsBetween(W.unboundedPreceding, 0))
+    given = (docs.join(hashes.join(before, "doc_id"), "doc_id").where(F.xxhash64("text") == F.col("text_hash")).withColumn("nth", nth).where("nth = 1"))
     given = (with_fingerprint(given, name="next_lanes")
-             .select(F.col("to_id").alias("doc_id"), F.expr("substring(coalesce(text, ''), 1, n_chars div 2)").alias("head"), "next_lanes"))
-    both = (docs.join(given, "doc_id").withColumn("text", F.coalesce("text", F.lit(""))).withColumn("n_chars", F.length("text").cast("bigint"))
-            .withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars - n_chars div 2 as int)), head)")))
+             .select(F.col("to_id").alias("doc_id"), F.expr("substring(text, 1, to_chars div 2)").alias("head"), "next_lanes"))
+    return (docs.join(given, "doc_id").withColumn("n_chars", F.length("text").cast("bigint"))
+            .withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars - n_chars div 2 as int)), substring(head, 1, cast(n_chars div 2 as int)))"))
+            .select("doc_id", "text", "n_chars", "edited", "next_lanes"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy whose second half comes from the next document."""
+    both = with_edited_copies(spark.read.parquet(f"{data_dir}/documents.parquet"))
     both = with_fingerprint(with_fingerprint(both, "text", "own_lanes"), "edited", "edited_lanes")
     own, edited, following = F.col("own_lanes"), F.col("edited_lanes"), F.col("next_lanes")
     return both.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),

@@ -55,9 +55,10 @@ def anchors(h: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray,
     if not len(starts):
         empty = np.zeros(0, np.uint64)
         return starts, starts, empty, empty, starts
-    one, two = window_hashes(h, short), window_hashes(h, 2 * short)
+    double = min(2 * short, window)
+    one, two = window_hashes(h, short), window_hashes(h, double)
     at = _smallest(one, window - short + 1)[starts]
-    ahead = at - starts <= window - 2 * short
+    ahead = at - starts <= window - double
     return starts, np.searchsorted(first, starts, "right") - 1, one[at], two[np.where(ahead, at, at - short)] ^ ahead, at
 
 
@@ -129,7 +130,8 @@ def _window_task(window: int):
             h, doc, start = (np.concatenate(x) for x in zip(*found))
             order = np.lexsort((start, doc, h))
             h, doc, start = h[order], doc[order], start[order]
-            again = np.concatenate(([False], h[1:] == h[:-1]))[:len(h)]
+            earliest = np.searchsorted(h, h)
+            again = (doc != doc[earliest]) | (start != start[earliest])
             yield pa.RecordBatch.from_arrays([pa.array(_spread(h, again, doc, start)), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(again)],
                                              ["hash", "doc_id", "start", "again"])
     return run
@@ -148,6 +150,7 @@ def _cut_task(window: int, digest_only: bool):
                 elif starts.is_valid:
                     marks = np.zeros(len(words) + 1, np.int32)
                     at = starts.values.to_numpy()
+                    at = at[at + window <= len(words)]
                     np.add.at(marks, at, 1)
                     np.add.at(marks, at + window, -1)
                     drop = np.cumsum(marks[:-1]) > 0
@@ -188,7 +191,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, digest_only: bool = False)
     With ``digest_only`` the last column is ``kept_sha256``, the digest of the kept words joined by
     one space.  NULL and empty texts have no words and stay as they are, as do texts shorter than
     ``window``.  A text whose words all repeat becomes empty.  ``doc_id`` names a document: rows
-    that repeat one are treated as copies of the same document and keep the same words.
+    that repeat one are the same document, not an earlier one, and lose the same words.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = texts.where("doc_id is not null")
@@ -204,7 +207,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, digest_only: bool = False)
     order = W.partitionBy("hash").orderBy("doc_id", "start")
     starts = _store(named.join(hits, "doc_id").select("doc_id", "text", "anchors")
                     .mapInArrow(_window_task(window), "hash long, doc_id long, start int, again boolean")
-                    .withColumn("place", F.row_number().over(order)).where("again or place > 1")
+                    .withColumn("place", F.rank().over(order)).where("again or place > 1")
                     .groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
                     .select("doc_id", "starts", F.lit(False).alias("whole"))
                     .unionByName(copies.select("doc_id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("whole"))), "starts")
