@@ -113,7 +113,7 @@ def with_edited_copies(docs: DataFrame) -> DataFrame:
     hashes = order.select("doc_id", "text_hash")
     before = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to_id"), F.col("n_chars").alias("to_chars"))
     nth = F.count("*").over(W.partitionBy("doc_id").rowsBetween(W.unboundedPreceding, 0))
-    given = (docs.join(hashes.join(before, "doc_id"), "doc_id").where(F.xxhash64("text") == F.col("text_hash")).withColumn("nth", nth).where("nth = 1"))
+    given = (docs.join(hashes.join(before, "doc_id"), "doc_id").where(F.xxhash64("text").bitwiseXOR(F.col("text_hash")) == 0).withColumn("nth", nth).where("nth = 1"))
     given = (with_fingerprint(given, name="next_lanes")
              .select(F.col("to_id").alias("doc_id"), F.expr("substring(text, 1, to_chars div 2)").alias("head"), "next_lanes"))
     return (docs.join(given, "doc_id").withColumn("n_chars", F.length("text").cast("bigint"))

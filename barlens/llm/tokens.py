@@ -73,9 +73,12 @@ class TextEncoder:
         joined = np.flatnonzero(chained)
         for lo in range(0, len(joined), 50_000):
             some = joined[lo:lo + 50_000]
-            ids = np.array(self.tokenizer.encode("".join(pieces.take(pa.array(some)).to_pylist()), add_special_tokens=False).ids, np.uint32)
-            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes[some])) + 1
-            counts[some] = np.diff(ends, prepend=0)
+            ends = np.concatenate(([0], np.cumsum(sizes[some])))
+            data = pieces.take(pa.array(some)).buffers()[2].to_pybytes()
+            cuts = [*ends[:-1:500].tolist(), int(ends[-1])]
+            coded = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in coded])
+            counts[some] = np.diff(np.searchsorted(np.cumsum(self.token_bytes[ids]), ends[1:]) + 1, prepend=0)
             parts.append(ids)
         alone = np.flatnonzero(~chained)
         for lo in range(0, len(alone), 10_000):
