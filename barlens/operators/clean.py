@@ -92,10 +92,11 @@ def kept_versions(raw: DataFrame, instruments: DataFrame, latest: bool = True) -
 
     Lines are shuffled once by (feed_id, symbol, day of ts).  The version pick, the per-day
     carries, the fill and later row numbering all reuse that partitioning; a day holds at
-    most 1,440 bars of a series, so even the busiest series spreads over many tasks.
+    most 1,440 bars of a series, so even the busiest series spreads over many tasks.  Lines
+    without a time have no day and can't be kept, so they go before the shuffle.
     """
     known = (with_nulls_for_nan(with_canonical_symbol(raw)).join(catalogue(instruments), "symbol")
-             .withColumn(S.CHUNK, S.day_chunk("ts")).repartition("feed_id", "symbol", S.CHUNK))
+             .withColumn(S.CHUNK, S.day_chunk("ts")).where(F.col(S.CHUNK).isNotNull()).repartition("feed_id", "symbol", S.CHUNK))
     picked = pick_version(known, latest=latest, keys=["feed_id", "symbol", S.CHUNK, "ts"])
     return picked.where(rejection_reason().isNull()).select(*KEY, *BAR_COLS, S.CHUNK)
 

@@ -1,7 +1,8 @@
 """Arrival-batch ingestion of landed bar files, restartable, keeping the clean table exact.
 
-Files are consumed in batches by arrival time: batch ``k`` holds the files that arrived
-after cut ``k-1`` and at or before cut ``k``.  Each batch lands its raw lines, rebuilds only
+Files are consumed in batches by arrival time: batch ``k`` holds the files that arrived at or
+before cut ``k`` and that no recorded batch consumed, so a file that turns up late, with an
+arrival time before an earlier cut, goes into the next batch.  Each batch lands its raw lines, rebuilds only
 the series it touched (see ``barlens.streaming.live``) and then records, as its commit
 mark, which files it consumed.  A rerun reads that record and starts at the first batch
 without one, so a stop at any point costs at most the redo of one batch, and redoing a
@@ -45,17 +46,18 @@ def consumed_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path(root))
 
 
+def not_consumed(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Rows whose ``file_id`` no recorded batch consumed."""
+    if not recorded_batches(spark, root):
+        return rows
+    return rows.join(consumed_files(spark, root).select("file_id").distinct(), "file_id", "left_anti")
+
+
 def ntz(t: dt.datetime):
     """A wall-clock literal of type TIMESTAMP_NTZ, whatever the session time zone."""
     return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def arrived_between(arrival, after: dt.datetime | None, until: dt.datetime):
-    """``after < arrival <= until``; no lower bound for the first batch."""
-    cond = arrival <= ntz(until)
-    return cond if after is None else cond & (arrival > ntz(after))
-
-
 def lines_with_arrival(raw: DataFrame, bar_files: DataFrame) -> DataFrame:
     """Raw lines with the arrival time of their file; a line without a known file arrives when it loaded."""
     arrivals = bar_files.groupBy("file_id").agg(F.min("received_at").alias("_arrival"))
@@ -84,10 +86,9 @@ def ingest_batches(spark: SparkSession, raw: DataFrame, bar_files: DataFrame, in
     for k, cut in enumerate(cuts):
         if k in done:
             continue
-        previous = cuts[k - 1] if k else None
-        batch = lines.where(arrived_between(F.col("_arrival"), previous, cut))
+        batch = not_consumed(spark, root, lines.where(F.col("_arrival") <= ntz(cut)))
         L.apply_batch(spark, batch.drop("_arrival"), k, root, inst, tables)
-        listed = bar_files.where(arrived_between(F.col("received_at").cast("timestamp_ntz"), previous, cut))
+        listed = not_consumed(spark, root, bar_files.where(F.col("received_at").cast("timestamp_ntz") <= ntz(cut)))
         files = batch.select("file_id").unionByName(listed.select("file_id")).distinct()
         (files.select(F.lit(k).cast("bigint").alias("batch_id"), ntz(cut).alias("cut"), "file_id")
          .coalesce(1).write.mode("overwrite").parquet(f"{progress_path(root)}/batch_id={k}"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def test_arrival_batches_resume_and_repeat(spark, odd_dir):
     _same(part, C.clean_bars(so_far, inst).select(*C.CLEAN_COLUMNS))
     assert sorted(IN.recorded_batches(spark, root)) == [0, 1]
     # Batch 1 runs again, as after a crash before its record was written.
-    batch1 = IN.lines_with_arrival(raw, files).where(IN.arrived_between(F.col("_arrival"), cuts[0], cuts[1]))
+    arrival = F.col("_arrival")
+    batch1 = IN.lines_with_arrival(raw, files).where((arrival > IN.ntz(cuts[0])) & (arrival <= IN.ntz(cuts[1])))
     L.apply_batch(spark, batch1.drop("_arrival"), 1, root, inst, {"clean_bars": LT.LIVE_CLEAN_BARS})
     # Resume with every cut: equals the clean bars over the whole input.
     full = IN.ingest_batches(spark, raw, files, inst, cuts, root)
@@ -69,3 +71,38 @@ def test_stream_restart_keeps_tables_exact(spark, small_dir):
                      LT.LIVE_SIGNAL_ALERTS_SQL, small_dir)
     assert_same_rows(L.read_table(spark, root, "five_minute_bars", LT.LIVE_FIVE_MINUTE_BARS),
                      LT.LIVE_FIVE_MINUTE_BARS_SQL, small_dir)
+
+
+RAW = "symbol string, feed_id long, ts timestamp_ntz, open float, high float, low float, close float, volume float, file_id long, loaded_at timestamp_ntz"
+DAY = dt.datetime(2024, 1, 2)
+
+
+def _lines(spark, file_id: int, loaded: dt.datetime, closes: list[float], symbol: str = "AAABBB"):
+    """Made-up bars of one file, a minute apart."""
+    rows = [(symbol, 1, DAY + dt.timedelta(minutes=i), c, c, c, c, 1.0, file_id, loaded) for i, c in enumerate(closes)]
+    return spark.createDataFrame(rows, RAW)
+
+
+def _catalogue(spark):
+    return spark.createDataFrame([("AAABBB", dt.datetime(2020, 1, 1)), ("CCCDDD", dt.datetime(2020, 1, 1))], "symbol string, listed_at timestamp_ntz")
+
+
+def test_correction_that_empties_a_series(spark):
+    root, inst, tables = tempfile.mkdtemp(prefix="live-"), _catalogue(spark), {"clean_bars": LT.LIVE_CLEAN_BARS}
+    later = DAY + dt.timedelta(days=1)
+    L.apply_batch(spark, _lines(spark, 1, later, [1.0, 2.0]).union(_lines(spark, 2, later, [1.0, 2.0], "CCCDDD")), 0, root, inst, tables)
+    live = lambda: sorted(r.symbol for r in L.read_table(spark, root, "clean_bars", LT.LIVE_CLEAN_BARS).collect())
+    assert live() == ["AAABBB", "CCCDDD"]
+    L.apply_batch(spark, _lines(spark, 3, later + dt.timedelta(days=1), [-1.0, -1.0]), 1, root, inst, tables)
+    assert live() == ["CCCDDD"]
+
+
+def test_file_that_lands_after_its_cut_was_recorded(spark):
+    root, inst = tempfile.mkdtemp(prefix="late-"), _catalogue(spark)
+    cuts = [DAY + dt.timedelta(days=d) for d in (2, 4)]
+    files = spark.createDataFrame([(i, cuts[0] - dt.timedelta(hours=i)) for i in (1, 2)], "file_id long, received_at timestamp_ntz")
+    first, late = (_lines(spark, i, cuts[0] - dt.timedelta(hours=i), [1.0, 2.0], s) for i, s in ((1, "AAABBB"), (2, "CCCDDD")))
+    assert IN.ingest_batches(spark, first, files.where("file_id = 1"), inst, cuts[:1], root).count() == 1
+    got = IN.ingest_batches(spark, first.union(late), files, inst, cuts, root)
+    _same(got, C.clean_bars(first.union(late), inst).select(*C.CLEAN_COLUMNS))
+    assert got.count() == 2
