@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlens import series as S
-from barlens.functions.joins import broadcast_if_small
 
 PRICE_COLS = ["open", "high", "low", "close"]
 BAR_COLS = PRICE_COLS + ["volume"]
@@ -48,8 +47,8 @@ def with_nulls_for_nan(df: DataFrame, cols=BAR_COLS) -> DataFrame:
 
 
 def catalogue(instruments: DataFrame) -> DataFrame:
-    """The listing time per catalogue symbol, ready for a broadcast join (the catalogue is small and fixed)."""
-    return broadcast_if_small(instruments.select("symbol", "listed_at"))
+    """The listing time per catalogue symbol."""
+    return instruments.select("symbol", "listed_at")
 
 
 def pick_version(df: DataFrame, latest: bool = True, keys=KEY, extra_aggs=()) -> DataFrame:

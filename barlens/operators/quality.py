@@ -77,7 +77,7 @@ def conflicting_versions(raw: DataFrame) -> DataFrame:
 
 def unknown_symbols(raw: DataFrame, instruments: DataFrame) -> DataFrame:
     """Raw symbol spellings that are not exactly a catalogue symbol."""
-    cat = F.broadcast(instruments.select(F.col("symbol").alias("_cat")))
+    cat = instruments.select(F.col("symbol").alias("_cat"))
     per = raw.groupBy(F.col("symbol").alias("raw_symbol")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("feed_id").alias("feeds"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
@@ -147,7 +147,7 @@ def coverage(clean: DataFrame, feeds: DataFrame) -> DataFrame:
     per = clean.groupBy(*KEYS).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
                                    F.count(F.lit(1)).alias("bars"))
     per = per.withColumn("weekday_minutes", weekday_minutes_between(F.col("first_ts"), F.col("last_ts")))
-    vendors = F.broadcast(feeds.select("feed_id", "vendor"))
+    vendors = feeds.select("feed_id", "vendor")
     return (per.join(vendors, "feed_id", "left")
             .withColumn("coverage", F.when(F.col("weekday_minutes") > 0, F.col("bars") / F.col("weekday_minutes")))
             .select(*KEYS, "vendor", "first_ts", "last_ts", "bars", "weekday_minutes", "coverage"))
@@ -224,7 +224,7 @@ def consensus(clean: DataFrame, instruments: DataFrame, tolerance_ticks: float =
          .withColumn("feeds", F.count(F.lit(1)).over(w))
          .withColumn("median_close", F.median(F.col("close").cast("double")).over(w))
          .where(F.col("feeds") >= 2))
-    ticks = F.broadcast(instruments.select("symbol", "tick_size"))
+    ticks = instruments.select("symbol", "tick_size")
     d = d.join(ticks, "symbol", "left").withColumn(
         "deviation_ticks", (F.col("close").cast("double") - F.col("median_close")) / F.col("tick_size"))
     return d.select("symbol", "ts", "feed_id", "close", "feeds", "median_close", "deviation_ticks",

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlens import series as S
-from barlens.functions.joins import broadcast_if_small
 from barlens.operators import metrics as M
 from barlens.operators import strategy as ST
 from barlens.plans.cleaning import CLEAN_BARS_SQL, FIRST_VERSION_CLEAN_BARS_SQL, clean_bar_frame
@@ -286,7 +285,7 @@ def spread_stress_test(spark: SparkSession, data_dir: str, multiples=SPREAD_MULT
 
 def instrument_spread_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_bar_frame(spark, data_dir, keep_chunk=True, materialize=True)
-    costs = broadcast_if_small(T.instruments(spark, data_dir).select("symbol", "typical_spread"))
+    costs = T.instruments(spark, data_dir).select("symbol", "typical_spread")
     trades = (ST.score(clean, KEYS, DEFAULTS).where(F.col("signal") != 0).join(costs, "symbol")
               .withColumn("net_pnl", F.col("clipped") - F.col("typical_spread")))
     cost = trades.groupBy(*KEYS).agg(F.sum(F.when(F.col("net_pnl").isNotNull(), F.col("typical_spread"))).alias("cost_total"))
