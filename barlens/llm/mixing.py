@@ -100,9 +100,10 @@ def choose_up_to(items: DataFrame, quotas: DataFrame) -> DataFrame:
 
     Ranks are uniform in [0, 1).  Sizes are summed per slice of ranks first, so only the slice in
     which a quota ends is put in order, and no task sorts a whole key.  Items larger than the quota
-    are passed over.
+    are passed over.  ``quotas`` has a row per key and is broadcast, so that a large key's items are
+    not dealt to one task; it must fit the driver.
     """
-    open_items = items.join(quotas, "key").where("size <= quota").withColumn("slice", F.floor(F.col("rank") * BUCKETS))
+    open_items = items.join(F.broadcast(quotas), "key").where("size <= quota").withColumn("slice", F.floor(F.col("rank") * BUCKETS))
     ahead = W.partitionBy("key").orderBy("slice")
     slices = (open_items.groupBy("key", "slice").agg(F.sum("size").alias("words"))
               .withColumn("before", F.sum("words").over(ahead) - F.col("words")))
@@ -159,7 +160,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
         used = chosen.groupBy("key").agg(F.sum("size").alias("used"))
         left = plan.select("key", "quota").join(used, "key", "left").select("key", (F.col("quota") - F.coalesce("used", F.lit(0))).alias("quota")).where("quota >= 1")
     extra = chosen.select(F.col("key").alias("pattern"), F.col("item").alias("doc_id"), F.lit(1).alias("extra"))
-    return (items.join(plan.withColumnRenamed("key", "pattern"), "pattern").join(extra, ["pattern", "doc_id"], "left")
+    return (items.join(F.broadcast(plan.withColumnRenamed("key", "pattern")), "pattern").join(extra, ["pattern", "doc_id"], "left")
             .select("doc_id", "size", "source_size", "target", (F.col("size") * (F.col("times") + F.coalesce("extra", F.lit(0)))).alias("taken")))
 
 
