@@ -23,25 +23,28 @@ PASSES = 4
 RESERVE = 4
 
 
-def source_targets(sizes: dict[str | None, int], weights: list[float], share: float, most: float, by_size: bool = False) -> dict[str | None, float]:
+def source_targets(sizes: dict[str | None, int], weights: list[float], share: float, most: float, least: float = 0) -> dict[str | None, float]:
     """Each source's words in the mix: ``share`` times all words, divided by weight.
 
-    Weights repeat over the sources in code point order, NULL last; with ``by_size`` they multiply the source's own words.  No source gets more than
-    ``most`` times its words; what is cut off goes to the others by weight, until none is above.
+    Weights repeat over the sources in code point order, NULL last.  No source gets less than ``least``
+    or more than ``most`` times its words; the others share the difference by weight, until all are
+    within these bounds.
     """
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode("utf-8")) + [None] * (None in sizes)
-    weight = {s: weights[i % len(weights)] * (sizes[s] if by_size else 1) for i, s in enumerate(names)}
-    target, rest, left = {}, set(names), share * sum(sizes.values())
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    target, rest, left = {}, names, share * sum(sizes.values())
     while rest:
-        total = sum(weight[s] for s in names if s in rest)
-        full = [s for s in names if s in rest and left * weight[s] / total > most * sizes[s]] if total else []
-        if not full:
-            target |= {s: left * weight[s] / total if total else 0.0 for s in rest}
+        total = sum(weight[s] for s in rest)
+        wanted = {s: left * weight[s] / total if total else 0.0 for s in rest}
+        bound = {s: min(max(wanted[s], least * sizes[s]), most * sizes[s]) for s in rest}
+        raised = sum(bound.values()) > sum(wanted.values())
+        fixed = [s for s in rest if (bound[s] > wanted[s] if raised else bound[s] < wanted[s])]
+        if not fixed:
+            target |= bound
             break
-        for s in full:
-            target[s] = most * sizes[s]
-        left -= sum(target[s] for s in full)
-        rest -= set(full)
+        target |= {s: bound[s] for s in fixed}
+        left = max(0.0, left - sum(bound[s] for s in fixed))
+        rest = [s for s in rest if s not in target]
     return target
 
 
@@ -120,13 +123,13 @@ def _store(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: int = 2, by_size: bool = False, seed: int = 11) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: int = 2, least: int = 0, seed: int = 11) -> DataFrame:
     """How often each document enters the mix.
 
     Reads ``doc_id``, ``text`` and ``source`` (a string, or an array of strings for documents of
     several sources) and returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (both of
-    the document's source, summed over several) and ``taken``: a multiple of ``size``, at most
-    ``most`` times it.  The seeded order leaves a gap of a few documents to each target, which the
+    the document's source, summed over several) and ``taken``: a multiple of ``size``, at least
+    ``least`` and at most ``most`` times it.  The seeded order leaves a gap of a few documents to each target, which the
     longest documents that fit close.  Documents without words, NULL texts among them, take nothing.  A NULL source is
     a source of its own.  Rows that repeat a doc_id and source share one choice.  The number of distinct
     patterns must fit the driver; their documents never get there.
@@ -141,8 +144,9 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     for p, n in patterns.items():
         for s in p:
             sizes[s] = sizes.get(s, 0) + n
-    targets = source_targets(sizes, weights, share * sum(patterns.values()) / max(1, sum(sizes.values())), most, by_size)
-    given = route_patterns(patterns, targets, most)
+    once = sum(patterns.values()) / max(1, sum(sizes.values()))
+    targets = source_targets(sizes, weights, share * once, most, least * once)
+    given = {p: max(words, least * patterns[p]) for p, words in route_patterns(patterns, targets, most).items()}
     plan = [(list(p), int(given[p] // n) if n else 0, float(given[p] % n) if n else 0.0, sum(sizes[s] for s in p), float(sum(targets[s] for s in p)))
             for p, n in patterns.items()]
     plan = items.sparkSession.createDataFrame(plan, "key array<string>, times int, quota double, source_size long, target double")

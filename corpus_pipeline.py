@@ -16,7 +16,7 @@ from barlens.llm.packing import pack_documents
 from barlens.llm.repeated_passages import remove_repeats
 from barlens.session import fresh_dir
 
-SOURCE_WEIGHTS = [1]
+SOURCE_WEIGHTS = [3, 1, 2]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take one and a half times the words of every source, so that all documents stay and some come twice."""
-    times = (mix_sources(docs, SOURCE_WEIGHTS, by_size=True).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    """Bring the sources towards their weights: one and a half times all words, and each source once to twice, so that all documents stay."""
+    times = (mix_sources(docs, SOURCE_WEIGHTS, least=1).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_times"))
              .dropDuplicates(["doc_id"]))
     return docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
 

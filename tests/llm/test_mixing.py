@@ -17,6 +17,13 @@ def test_targets_stop_at_twice_a_source_and_are_shared_anew():
     assert source_targets({"b": 0, "a": 0}, [3, 1], 1.5, 2) == {"a": 0, "b": 0}
 
 
+def test_targets_keep_to_the_least_share_of_each_source():
+    sizes = {"a": 100, "b": 1000, "c": 400, "d": 0}
+    got = source_targets(sizes, [3, 1, 2], share=1.5, most=2, least=1)
+    assert got == {"a": 200, "b": pytest.approx(1250), "c": 800, "d": 0}
+    assert source_targets({"a": 600, "b": 600, "c": 600}, [9, 1, 5], 1.5, 2, 1) == {"a": 1200, "b": 600, "c": pytest.approx(900)}
+
+
 def test_patterns_serve_all_their_sources_before_any_repeats():
     got = route_patterns({("a",): 100, ("a", "b"): 100, ("b",): 10}, {"a": 100.0, "b": 110.0}, most=2)
     assert got[("a",)] == pytest.approx(100) and got[("a", "b")] == pytest.approx(100) and got[("b",)] == pytest.approx(10)
