@@ -14,10 +14,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from barlens.functions.shipping import ship_by_value
 from barlens.llm.words import chunks, mix, text_buffers
+from barlens.session import fresh_dir
 
 HASHES = 3
 MAX_LANGUAGES = 64
@@ -95,15 +97,22 @@ def build_filters(counts: pd.DataFrame, totals: dict[str, int], least_share: flo
 def train_language_filters(labelled: DataFrame, least_share: float = 0.5, max_grams: int = 60_000) -> LanguageFilters:
     """Learn from all rows of ``text`` and ``lang`` where neither is NULL.
 
-    The filters keep the ``max_grams`` most frequent n-grams, which bounds the model's size.
+    Of the n-grams that mark a language the filters keep the ``max_grams`` most frequent in that
+    language.  This bounds the model's size, and a language keeps as many however few its texts are.
     Without any row the model knows no language.
     """
-    counts = (labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string").alias("lang"))
-              .mapInArrow(_count_task, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    by_gram = (counts.groupBy("gram").agg(F.sum("n").alias("all"), F.collect_list(F.struct("lang", "n")).alias("langs"))
-               .orderBy(F.desc("all"), "gram").limit(max_grams).select("gram", F.inline("langs")))
-    kept = by_gram.toPandas()
-    totals = kept.groupby("lang")["n"].sum().to_dict() if len(kept) else {}
+    path = fresh_dir(labelled.sparkSession, "grams")
+    (labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string").alias("lang"))
+     .mapInArrow(_count_task, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).write.parquet(path))
+    counts = labelled.sparkSession.read.schema("lang string, gram long, n long").parquet(path)
+    sums = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    totals = {r["lang"]: r["total"] for r in sums.collect()}
+    rates = counts.join(F.broadcast(sums), "lang").select("gram", F.struct("lang", "n", (F.col("n") / F.col("total")).alias("rate")).alias("one"))
+    langs = rates.groupBy("gram").agg(F.array_sort(F.collect_list("one")).alias("langs"))
+    every = F.aggregate("langs", F.lit(0.0), lambda total, x: total + x["rate"])
+    marked = (langs.withColumn("least", every * least_share).select("gram", F.inline(F.filter("langs", lambda x: x["rate"] >= F.col("least")))))
+    place = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    kept = marked.withColumn("place", place).where(F.col("place") <= max_grams).select("gram", "lang", "n").toPandas()
     return build_filters(kept, totals, least_share)
 
 

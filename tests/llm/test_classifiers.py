@@ -31,6 +31,15 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_a_rare_language_keeps_its_grams(spark):
+    rng = random.Random(2)
+    rows = [(made_up_text(rng, "aa", 300), "aa") for _ in range(200)] + [(made_up_text(rng, "bb", 100), "bb") for _ in range(5)]
+    model = train_language_filters(spark.createDataFrame(rows, "text string, lang string"), max_grams=2000)
+    held = [(i, made_up_text(rng, "bb" if i % 2 else "aa", 40)) for i in range(60)]
+    got = {r.doc_id: r.lang_pred for r in identify_languages(frame(spark, held), model).collect()}
+    assert all(got[i] == ("bb" if i % 2 else "aa") for i, _ in held)
+
+
 def test_texts_without_letters_have_no_language(spark):
     model = train_language_filters(spark.createDataFrame([("plain words here", "en"), ("otras palabras", "es")], "text string, lang string"))
     rows = [(1, None), (2, ""), (3, "12 + 34 = 46 !!"), (4, "٣٤ 🙂"), (5, "a"), (6, "words " * 50_000), (7, " 1 é")]
