@@ -124,7 +124,9 @@ def _predict_task(shared):
             data, offsets = text_buffers(batch.column(1))
             names, scores = [], []
             for lo, hi in chunks(offsets):
-                keys, first = grams(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
+                part, begin = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
+                keys, first = grams(part, begin)
+                latin = np.diff(np.concatenate(([0], np.cumsum((part | 32) - np.uint8(97) < 26)))[begin]) > 0
                 found = np.full(len(keys), ~np.uint64(0))
                 for slot in _slots(keys, len(model.masks)):
                     found &= model.masks[slot]
@@ -135,8 +137,7 @@ def _predict_task(shared):
                 hits = np.maximum(hits - np.diff(first)[:, None] * model.false_rate, 0) / (1 - np.minimum(model.false_rate, 0.99))
                 share = (hits + 0.01) / (hits + 0.01).sum(axis=1, keepdims=True) if n else hits
                 for k in range(hi - lo):
-                    text = batch.column(1)[lo + k].as_py() if first[k + 1] - first[k] < 12 else "a"
-                    if not n or not text or not any(map(str.isalpha, text)):
+                    if not n or not (latin[k] or any(map(str.isalpha, batch.column(1)[lo + k].as_py() or ""))):
                         names.append(UNKNOWN)
                         scores.append(0.0)
                     else:

@@ -51,6 +51,13 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.lang_pred for r in identify_languages(frame(spark, rows), blank).collect()} == {UNKNOWN}
 
 
+def test_long_texts_of_signs_alone_have_no_language(spark):
+    model = train_language_filters(spark.createDataFrame([("plain words here", "en"), ("otras palabras", "es")], "text string, lang string"))
+    rows = [(1, "🙂🙂🙂"), (2, "————"), (3, "— 12 — " * 50), (4, "🙂🙂🙂 é"), (5, "——— Plain words"), (6, "слова " * 20)]
+    got = {r.doc_id: r.lang_pred for r in identify_languages(frame(spark, rows), model).collect()}
+    assert [got[i] == UNKNOWN for i in range(1, 7)] == [True] * 3 + [False] * 3
+
+
 def test_filters_hold_every_marked_gram():
     import pandas as pd
     import pyarrow as pa
