@@ -122,7 +122,7 @@ def _predict_task(shared):
         n = len(model.languages)
         for batch in batches:
             data, offsets = text_buffers(batch.column(1))
-            names, scores = [], []
+            names, scores, known = [], [], []
             for lo, hi in chunks(offsets):
                 part, begin = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
                 keys, first = grams(part, begin)
@@ -140,22 +140,28 @@ def _predict_task(shared):
                     if not n or not (latin[k] or any(map(str.isalpha, batch.column(1)[lo + k].as_py() or ""))):
                         names.append(UNKNOWN)
                         scores.append(0.0)
+                        known.append(0.0)
                     else:
                         best = int(share[k].argmax())
                         names.append(model.languages[best])
                         scores.append(float(share[k, best]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+                        known.append(float(min(1.0, hits[k, best] / max(1, first[k + 1] - first[k]))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(known, pa.float64())],
+                                             ["doc_id", "lang_pred", "score", "known"])
     return run
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilters) -> DataFrame:
-    """Return ``doc_id``, ``lang_pred`` and ``score`` (the winner's share of the corrected counts) of every text.
+    """Return ``doc_id``, ``lang_pred``, ``score`` (the winner's share of the corrected counts) and ``known`` of every text.
 
+    ``known`` is the share of the text's n-grams that mark the winner, without those expected from false
+    positives; it is near 0 for a text in a language that the model has not learnt.
     Reads ``doc_id`` and ``text``, whole, and ignores other columns.  A text that is NULL or has no
     letter is ``und`` with score 0.  Ties go to the first language in alphabetical order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_predict_task(shared), "doc_id long, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        _predict_task(shared), "doc_id long, lang_pred string, score double, known double")
 
 
 def remainder(doc_id: str, parts: int) -> Column:

@@ -17,11 +17,16 @@ from barlens.llm.repeated_passages import remove_repeats
 from barlens.session import fresh_dir
 
 SOURCE_WEIGHTS = [3, 1, 2]
+LEAST_KNOWN = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and set ``lang`` to the one found."""
-    found = identify_languages(docs, train_language_filters(docs)).where(F.col("lang_pred") != UNKNOWN).select("doc_id", "lang_pred").dropDuplicates(["doc_id"])
+    """Drop documents without a recognisable language, and set ``lang`` to the one found.
+
+    A language is recognised if it is marked by a tenth of the text's n-grams or more.
+    """
+    found = (identify_languages(docs, train_language_filters(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("known") >= LEAST_KNOWN))
+             .select("doc_id", "lang_pred").dropDuplicates(["doc_id"]))
     return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

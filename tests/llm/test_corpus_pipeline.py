@@ -19,3 +19,11 @@ def test_mix_moves_the_shares_of_sources_and_keeps_every_document(spark):
     assert {r.doc_id for r in got} == {r[0] for r in docs}
     taken = Counter(r.source for r in got)
     assert taken["b"] == 300 and abs(taken["a"] - 600) <= 6 and abs(taken["c"] - 450) <= 6
+
+
+def test_texts_in_a_language_not_learnt_are_dropped(spark):
+    english = ["plain words of a text", "more words in this text", "the text has a few plain words"]
+    docs = rows_of(enumerate(english)) + rows_of([(10, "otras palabras de este texto")], lang="es")
+    unknown = rows_of([(20, "совсем другие слова " * 30), (21, "совсем другие слова " * 30 + "text")], lang=None)
+    got = CP.keep_known_languages(spark, spark.createDataFrame(docs + unknown, SCHEMA), "").collect()
+    assert {r.doc_id: r.lang for r in got} == {0: "en", 1: "en", 2: "en", 10: "es"}
