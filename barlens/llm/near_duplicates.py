@@ -2,7 +2,8 @@
 
 Every document is a set of hashed word shingles.  Independent trees branch the documents by
 their minwise tokens: a node holds the documents that agree on all tokens of its path, and a
-node with too many documents branches again on a further token.  Within the nodes documents are
+node with too many documents branches again on a further token.  There are enough trees for two
+near copies to meet even if all their nodes branch to the last depth.  Within the nodes documents are
 compared and each link is confirmed on the full sets.  Sets that are equal are one node member,
 however many documents share them, and a node first links its members to its smallest one, so a
 large group of near copies costs a pair per member.  Nodes whose members are still apart after
@@ -12,6 +13,7 @@ meet every part.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,7 @@ from barlens.functions.shipping import ship_by_value
 from barlens.llm.words import WordHasher, chunks, mix, pair_hash, text_buffers
 from barlens.session import fresh_dir
 
-TREES = 12
+RECALL = 0.9999
 FIRST_DEPTH = 3
 LAST_DEPTH = 6
 NODE_LIMIT = 50
@@ -52,6 +54,12 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
+def trees_needed(percent: int, depth: int, recall: float) -> int:
+    """Trees in which two sets with this similarity agree on a path of ``depth`` tokens at least once, with probability ``recall``."""
+    apart = 1 - (percent / 100) ** depth
+    return max(1, math.ceil(math.log(1 - recall) / math.log(apart))) if apart > 0 else 1
+
+
 def _multipliers(n: int) -> np.ndarray:
     return mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x8CB92BA72F3D8DD7)) | np.uint64(1)
 
@@ -193,22 +201,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _nodes(sketches: DataFrame, trees: int, first: int, last: int, limit: int) -> DataFrame:
     """Members (node, doc_id) of every node with two documents or more; large nodes branch to the last depth."""
-    members = sketches.select("doc_id", "sketch").mapInArrow(_path_task(trees, last, first), "doc_id long, path array<long>")
-    levels = last - first + 1
-    sizes = [members.groupBy(F.col("path")[k].alias("node")).agg(F.count("*").alias("size")) for k in range(levels)]
-    out, rest = None, members
-    for k in range(levels):
-        crowded = sizes[k].where(F.col("size") > limit).select("node") if k < levels - 1 else None
+    rest = sketches.select("doc_id", "sketch").mapInArrow(_path_task(trees, last, first), "doc_id long, path array<long>")
+    out = None
+    for k in range(last - first + 1):
         here = rest.withColumn("node", F.col("path")[k])
-        done = here.join(crowded, "node", "left_anti") if crowded is not None else here
-        done = done.select("node", "doc_id")
+        sizes = _store(here.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node-sizes")
+        branches = k < last - first
+        done = here.select("node", "doc_id").join(sizes.where(F.col("size") <= limit) if branches else sizes, "node", "left_semi")
         out = done if out is None else out.unionByName(done)
-        if crowded is not None:
-            rest = here.join(crowded, "node", "left_semi").select("doc_id", "path")
+        if branches:
+            crowded = _store(sizes.where(F.col("size") > limit).select("node"), "crowded")
+            if crowded.isEmpty():
+                break
+            rest = _store(here.join(crowded, "node", "left_semi").select("doc_id", "path"), "paths")
     return out
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: int = TREES, first_depth: int = FIRST_DEPTH,
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, recall: float = RECALL, first_depth: int = FIRST_DEPTH,
                     last_depth: int = LAST_DEPTH, node_limit: int = NODE_LIMIT) -> DataFrame:
     """Group documents whose ``width``-word shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -216,8 +225,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: i
     ``component_id`` (the smallest doc_id reachable over links) and ``kept`` for every row.  ASCII
     letters are compared in lower case.  A text without words, or NULL, has an empty set and stays
     alone.  Fewer words than ``width`` are one shingle.  Rows with a NULL ``doc_id`` are returned
-    with a NULL component and ``kept`` true.  Repeated rows belong to one component.
+    with a NULL component and ``kept`` true.  Repeated rows belong to one component.  Two documents
+    with just this similarity are compared with a probability of ``recall`` or more.
     """
+    trees = trees_needed(percent, last_depth, recall)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = _store(texts.mapInArrow(_sketch_task(width, trees, last_depth),
                                        "doc_id long, n_shingles long, set_key binary, sketch binary"), "sketches")

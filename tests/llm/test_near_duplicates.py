@@ -51,6 +51,15 @@ def test_many_copies_repeated_rows_and_missing_ids(spark):
     assert [r.kept for r in got if r.doc_id is None] == [True, True]
 
 
+def test_pairs_meet_although_all_their_nodes_branch(spark):
+    rows = []
+    for i in range(0, 1000, 2):
+        words = [f"p{i}x{k}" for k in range(110)]
+        rows += [(i, " ".join(words[:100])), (i + 1, " ".join(words[10:]))]
+    got = near_duplicates(frame(spark, rows), node_limit=1).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, []).limit(0)).count() == 0
 
