@@ -7,8 +7,8 @@ near copies to meet even if all their nodes branch to the last depth.  Within th
 compared and each link is confirmed on the full sets.  Sets that are equal are one node member,
 however many documents share them, and a node first links its members to its smallest one, so a
 large group of near copies costs a pair per member.  Nodes whose members are still apart after
-that are compared exhaustively; a large one is split, and the members outside its main component
-meet every part.
+that are compared exhaustively; a large one is cut into blocks, and each pair of blocks is a group
+of its own, except where both belong to the main component.
 """
 
 from __future__ import annotations
@@ -139,36 +139,72 @@ def _confirm_task(percent: int):
     return run
 
 
-def shared_counts(sets: list[np.ndarray], tile: int = 4096) -> np.ndarray:
-    """Number of common elements of every two sets, as products of 0/1 membership tiles."""
-    sizes = [len(s) for s in sets]
-    values, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    out = np.zeros((len(sets), len(sets)), np.float32)
-    for lo in range(0, len(values), tile):
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray], tile: int = 4096) -> np.ndarray:
+    """Number of common elements of every left and right set, as products of 0/1 membership tiles."""
+    values = np.intersect1d(np.concatenate(left), np.concatenate(right))
+
+    def entries(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        flat, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        both = np.isin(flat, values)
+        column = np.searchsorted(values, flat[both])
+        order = np.argsort(column, kind="stable")
+        return row[both][order], column[order]
+
+    def members(n: int, row: np.ndarray, column: np.ndarray, lo: int) -> np.ndarray:
         a, b = np.searchsorted(column, (lo, lo + tile))
-        member = np.zeros((len(sets), tile), np.float32)
-        member[row[a:b], column[a:b] - lo] = 1
-        out += member @ member.T
+        out = np.zeros((n, tile), np.float32)
+        out[row[a:b], column[a:b] - lo] = 1
+        return out
+
+    x = entries(left)
+    y = x if right is left else entries(right)
+    out = np.zeros((len(left), len(right)), np.float32)
+    for lo in range(0, len(values), tile):
+        m = members(len(left), *x, lo)
+        out += m @ (m if right is left else members(len(right), *y, lo)).T
     return out.astype(np.int64)
 
 
 def _apart_task(percent: int):
-    """Links between a node's members of different components: one per member and component it touches."""
+    """Links between members of two blocks, or of one, in different components: one per member and component it touches."""
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, comp = table["doc_id"].to_numpy(), table["component_id"].to_numpy()
+        ids, comp, block = (table[c].to_numpy() for c in ("doc_id", "component_id", "block"))
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
-        n, shared = np.array([len(s) for s in sets]), shared_counts(sets)
-        linked = (100 * shared >= percent * (n[:, None] + n[None, :] - shared)) & (comp[:, None] < comp[None, :])
-        i, j = np.nonzero(linked)
-        _, first = np.unique(np.stack((i, comp[j])), axis=1, return_index=True)
-        return pa.table({"a": ids[i[first]], "b": ids[j[first]]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+        if not len(a) or not len(b):
+            return schema.empty_table()
+        left = [sets[i] for i in a]
+        shared = shared_counts(left, left if low == high else [sets[i] for i in b])
+        n = np.array([len(s) for s in sets])
+        apart = comp[a][:, None] < comp[b][None, :] if low == high else comp[a][:, None] != comp[b][None, :]
+        i, j = np.nonzero((100 * shared >= percent * (n[a][:, None] + n[b][None, :] - shared)) & apart)
+        _, first = np.unique(np.stack((i, comp[b][j])), axis=1, return_index=True)
+        return pa.table({"a": ids[a[i[first]]], "b": ids[b[j[first]]]}, schema=schema)
     return run
 
 
+def _block_pairs(labelled: DataFrame, limit: int) -> DataFrame:
+    """Members of nodes with several components, dealt to pairs of blocks (node, low, high) of about ``limit`` members each.
+
+    A node of up to ``limit`` members is one block.  In a larger one the main component has blocks of
+    its own, which meet all others but not each other.
+    """
+    parts = labelled.groupBy("node", "component_id").agg(F.count("*").alias("n"))
+    mixed = (parts.groupBy("node").agg(F.sum("n").alias("size"), F.count("*").alias("components"), F.max(F.struct("n", "component_id")).alias("main"))
+             .where("components > 1 and size > 2")
+             .select("node", F.col("main.component_id").alias("main"),
+                     F.when(F.col("size") <= limit, 0).otherwise(F.ceil(F.col("main.n") / limit)).cast("int").alias("mains"),
+                     F.when(F.col("size") <= limit, 1).otherwise(F.ceil((F.col("size") - F.col("main.n")) / limit)).cast("int").alias("others")))
+    in_main = (F.col("component_id") == F.col("main")) & (F.col("mains") > 0)
+    block = F.when(in_main, F.col("others") + F.pmod(F.hash("doc_id"), F.greatest("mains", F.lit(1)))).otherwise(F.pmod(F.hash("doc_id"), "others"))
+    partners = F.sequence(F.lit(0), F.col("others") - 1 + F.when(in_main, 0).otherwise(F.col("mains")))
+    return (labelled.join(mixed, "node").withColumn("block", block).withColumn("partner", F.explode(partners))
+            .select("node", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "block", "doc_id", "component_id"))
+
+
 def _store(df: DataFrame, purpose: str) -> DataFrame:
     """Write to the shared folder and read back: later steps neither recompute nor depend on executors."""
     path = fresh_dir(df.sparkSession, purpose)
@@ -252,14 +288,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, recall:
     found = _store(connected_components(links), "components")
     labelled = (members.select("node", F.col("b").alias("doc_id")).join(found, "doc_id", "left")
                 .withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    mixed = (labelled.groupBy("node").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"),
-                                          F.mode("component_id").alias("main"), F.count("*").alias("size"))
-             .where("lo <> hi and size > 2").select("node", "main", F.ceil(F.col("size") / node_limit / 10).cast("int").alias("parts")))
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
-    apart = (labelled.join(mixed, "node")
-             .withColumn("part", F.explode(F.when(F.col("component_id") == F.col("main"), F.array(F.pmod(F.hash("doc_id"), "parts"))).otherwise(every)))
-             .join(sets, "doc_id").select("node", "part", "doc_id", "component_id", "shingles")
-             .groupBy("node", "part").applyInArrow(_apart_task(percent), "a long, b long"))
+    apart = (_block_pairs(labelled, 10 * node_limit).join(sets, "doc_id").select("node", "low", "high", "block", "doc_id", "component_id", "shingles")
+             .groupBy("node", "low", "high").applyInArrow(_apart_task(percent), "a long, b long"))
     links = links.unionByName(apart)
     groups = connected_components(links)
     by_set = reps.join(groups, "doc_id", "left").select(

@@ -7,6 +7,7 @@ import re
 import pytest
 from made_up import documents, frame
 
+from barlens.llm import near_duplicates as ND
 from barlens.llm.near_duplicates import connected_components, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -60,6 +61,24 @@ def test_pairs_meet_although_all_their_nodes_branch(spark):
     assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
 
 
+def test_no_task_compares_a_whole_large_node(spark, monkeypatch):
+    compare = ND._apart_task
+
+    def bounded(percent):
+        task = compare(percent)
+
+        def run(table):
+            assert table.num_rows <= 120, f"{table.num_rows} documents in one task"
+            return task(table)
+        return run
+
+    monkeypatch.setattr(ND, "_apart_task", bounded)
+    passage = " ".join(f"a{k}" for k in range(70))
+    rows = [(i, passage + "".join(f" b{i // 2 if i < 40 else i}x{k}" for k in range(12)) + " end" * (i % 2)) for i in range(600)]
+    got = near_duplicates(frame(spark, rows), node_limit=3).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 2 * 2 if i < 40 else i for i in range(600)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, []).limit(0)).count() == 0
 
