@@ -22,6 +22,7 @@ from barlens.session import fresh_dir
 SLICE_BYTES = 8_000_000
 DEEPEST = 64
 SCALE = 1_000_000_000
+PARTS = 64
 
 # Divergence of the sources within each language, over the table documents.
 SOURCE_DIVERGENCE_SQL = """
@@ -172,7 +173,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     sizes = table.select("lang", F.inline("by_source")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     langs = (sizes.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources"))
              .join(kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("total")), "lang", "left"))
-    rates = (kept.withColumn("counts", F.map_from_entries("by_source")).join(langs, "lang")
+    # every language's terms are dealt over several parts, so that a large language is not joined in one task
+    dealt = langs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    rates = (kept.withColumn("counts", F.map_from_entries("by_source")).withColumn("part", F.pmod(F.hash("term"), F.lit(PARTS))).join(dealt, ["lang", "part"])
              .select("lang", "term", "sources", "counts", F.expr(rate("n", "total", "terms")).alias("q"),
                      F.expr(f"transform(sources, s -> {rate('coalesce(counts[s.source], 0)', 's.total', 'terms')})").alias("p")))
     sums = (rates.select("lang", "p").mapInArrow(_distance_task, "lang string, a long, b long, value long")
