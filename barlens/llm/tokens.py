@@ -2,17 +2,20 @@
 
 A blank that a sign follows always begins a new pre-token, and so do a punctuation mark after a
 letter and a single line end between signs.  Texts are cut there, each distinct piece is tokenized
-once per batch, and the ids are put together again.
+once per batch, and the ids are put together again.  A text with one of the tokenizer's control strings
+is tokenized whole, and the string gives its own id.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from barlens.functions.shipping import ship_by_value
@@ -38,7 +41,8 @@ class TextEncoder:
     def __init__(self, content: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
+        self.control = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.any_control = re.compile(b"|".join(re.escape(t.encode()) for t in self.control) or b"(?!)")
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
@@ -59,6 +63,9 @@ class TextEncoder:
         cut[line] = cut[line + 1] = True
         full = offsets[1:] > offsets[:-1]
         cut[offsets[1:][full] - 1] = False
+        for m in self.any_control.finditer(memoryview(data)):
+            text = np.searchsorted(offsets, m.start(), "right") - 1
+            cut[offsets[text] + 1:offsets[text + 1]] = False
         cut[offsets[:-1][full]] = True
         return np.flatnonzero(cut[:-1])
 
@@ -68,6 +75,9 @@ class TextEncoder:
         firsts = np.frombuffer(pieces.buffers()[2], np.uint8)[np.frombuffer(pieces.buffers()[1], np.int32)[:len(pieces)]]
         seconds = np.frombuffer(pieces.buffers()[2], np.uint8)[np.minimum(np.frombuffer(pieces.buffers()[1], np.int32)[:len(pieces)] + 1, max(int(sizes.sum()) - 1, 0))]
         chained = (firsts == 32) & (sizes > 1) & self.safe[seconds]
+        if self.any_control.search(memoryview(pieces.buffers()[2])):
+            for t in self.control:
+                chained &= ~pc.match_substring(pieces, t).to_numpy(zero_copy_only=False)
         counts, parts = np.zeros(len(pieces), np.int64), []
         order = np.concatenate((np.flatnonzero(chained), np.flatnonzero(~chained)))
         joined = np.flatnonzero(chained)

@@ -15,7 +15,7 @@ from barlens.llm.packing import OpenSequences, pack_documents
 from barlens.llm.token_coder import decode_ids, encode_ids
 from barlens.llm.token_files import read_token_files, write_token_files
 
-TRICKY = ["it's  a test.\n\nNew line;x\n y", "a b c d", " lead", "trail ", "  ", "\n\n\n", "don't!?...ok", "x\r\ny\tz  w", "日本語 текст ñandú ×2 ÷3", "é.é,è", "<|endoftext|> </s>", "a1b2 3,4.5",
+TRICKY = ["it's  a test.\n\nNew line;x\n y", "a b c d", " lead", "trail ", "  ", "\n\n\n", "don't!?...ok", "x\r\ny\tz  w", "日本語 текст ñandú ×2 ÷3", "é.é,è", "<|endoftext|> </s>", " one <|endoftext|>", "a  <|endoftext|>, b. c  <|endoftext|><|endoftext|>", "<|endoftext|>", "no <|endoftext |>", "a1b2 3,4.5",
           "́ x ́y", "🙂 🙂🙂.", "ends.\n", ".\n.", "'s 's's"]
 
 
@@ -24,9 +24,7 @@ def tokenizer():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
         pytest.skip("TOKENIZER_DIR names the folder of tokenizer files")
-    t = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
 
 def sources():
