@@ -4,23 +4,27 @@ Documents can belong to several sources.  Those with the same set of sources for
 only patterns enter the flow: a pattern offers its words once for free, and again at a cost that
 rises with each repetition; edges lead to the pattern's sources, and each source asks for its
 target.  The cheapest flow says how many words each pattern gives.  Documents are then chosen in a
-seeded order until their pattern's share is reached.
+seeded order until their pattern's share is almost reached, and of some that were held back those
+are added whose sizes close the gap best.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from barlens.functions.shipping import ship_by_value
 from barlens.session import fresh_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 4096
 PASSES = 4
-RESERVE = 4
+HELD_BACK = 256
 
 
 def source_targets(sizes: dict[str | None, int], weights: list[float], share: float, most: float, least: float = 0) -> dict[str | None, float]:
@@ -117,6 +121,31 @@ def choose_up_to(items: DataFrame, quotas: DataFrame) -> DataFrame:
     return whole.select("key", "item", "size").unionByName(cut.select("key", "item", "size"))
 
 
+def closest_choice(sizes: np.ndarray, wanted: int) -> np.ndarray:
+    """Which sizes to add up to come as near to ``wanted`` as possible; notes for every sum the size that reached it first."""
+    last = min(int(sizes.sum()), 2 * wanted)
+    reached, by = np.zeros(last + 1, bool), np.zeros(last + 1, np.int16)
+    reached[0] = True
+    for i, size in enumerate(sizes.tolist()):
+        if size <= last:
+            new = reached[:last + 1 - size] & ~reached[size:]
+            by[size:][new] = i
+            reached[size:] |= new
+        if wanted <= last and reached[wanted]:
+            break
+    sums, chosen = np.flatnonzero(reached), np.zeros(len(sizes), bool)
+    left = int(sums[np.abs(sums - wanted).argmin()])
+    while left:
+        chosen[by[left]] = True
+        left -= int(sizes[by[left]])
+    return chosen
+
+
+def _close_gap(items: pd.DataFrame) -> pd.DataFrame:
+    items = items.sort_values(["rank", "item"], ignore_index=True)
+    return items.loc[closest_choice(items["size"].to_numpy(), round(items["gap"].iloc[0])), ["key", "item", "size"]]
+
+
 def _store(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
@@ -129,8 +158,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     Reads ``doc_id``, ``text`` and ``source`` (a string, or an array of strings for documents of
     several sources) and returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (both of
     the document's source, summed over several) and ``taken``: a multiple of ``size``, at least
-    ``least`` and at most ``most`` times it.  The seeded order leaves a gap of a few documents to each target, which the
-    longest documents that fit close.  Documents without words, NULL texts among them, take nothing.  A NULL source is
+    ``least`` and at most ``most`` times it.  About ``HELD_BACK`` documents of every pattern are held back to
+    close the gap to its share; a pattern with fewer comes as near as its documents allow.  Documents without words, NULL texts among them, take nothing.  A NULL source is
     a source of its own.  Rows that repeat a doc_id and source share one choice.  The number of distinct
     patterns must fit the driver; their documents never get there.
     """
@@ -139,7 +168,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
         if several else F.array(F.col("source").cast("string"))
     words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long")
     items = _store(docs.select(F.col("doc_id").cast("long").alias("doc_id"), pattern.alias("pattern"), words.alias("size")), "mix")
-    patterns = {tuple(r["pattern"]): r["size"] for r in items.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
+    sums = items.groupBy("pattern").agg(F.sum("size").alias("size"), F.count_if(F.col("size") > 0).alias("n")).collect()
+    patterns, members = {tuple(r["pattern"]): r["size"] for r in sums}, {tuple(r["pattern"]): r["n"] for r in sums}
     sizes: dict = {}
     for p, n in patterns.items():
         for s in p:
@@ -147,22 +177,25 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     once = sum(patterns.values()) / max(1, sum(sizes.values()))
     targets = source_targets(sizes, weights, share * once, most, least * once)
     given = {p: max(words, least * patterns[p]) for p, words in route_patterns(patterns, targets, most).items()}
-    plan = [(list(p), int(given[p] // n) if n else 0, float(given[p] % n) if n else 0.0, sum(sizes[s] for s in p), float(sum(targets[s] for s in p)))
+    plan = [(list(p), int(given[p] // n) if n else 0, float(given[p] % n) if n else 0.0, 1 - HELD_BACK / max(1, members[p]), sum(sizes[s] for s in p), float(sum(targets[s] for s in p)))
             for p, n in patterns.items()]
-    plan = items.sparkSession.createDataFrame(plan, "key array<string>, times int, quota double, source_size long, target double")
+    plan = items.sparkSession.createDataFrame(plan, "key array<string>, times int, quota double, held double, source_size long, target double")
     keyed = (items.where("size > 0").select(F.col("pattern").alias("key"), F.col("doc_id").alias("item"), "size",
                                            (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)).alias("rank")).distinct())
-    chosen, left = None, plan.select("key", "quota").where("quota >= 1")
-    longest = keyed.agg(F.max("size")).first()[0] or 0
-    by_size = keyed.withColumn("rank", 1 - F.col("size") / float(longest + 1))
-    for turn in range(PASSES):
-        if turn:
-            more = choose_up_to(by_size.join(chosen, ["key", "item"], "left_anti"), left)
-        else:
-            more = choose_up_to(keyed, left.withColumn("quota", F.col("quota") - F.least(F.col("quota") / 2, F.lit(float(RESERVE * longest)))))
-        chosen = _store((more if chosen is None else chosen.unionByName(more.select("key", "item", "size"))), "chosen")
-        used = chosen.groupBy("key").agg(F.sum("size").alias("used"))
-        left = plan.select("key", "quota").join(used, "key", "left").select("key", (F.col("quota") - F.coalesce("used", F.lit(0))).alias("quota")).where("quota >= 1")
+    keyed = keyed.join(F.broadcast(plan.select("key", "held")), "key")
+    held = _store(keyed.where("rank >= held").drop("held"), "held-back")
+    free = keyed.where("rank < held").drop("held")
+    spare = held.groupBy("key").agg((F.sum("size") / 2).alias("spare"))
+    share = plan.select("key", "quota").join(spare, "key", "left").select("key", (F.col("quota") - F.coalesce("spare", F.lit(0.0))).alias("quota"))
+    chosen, left = _store(free.select("key", "item", "size").limit(0), "chosen"), share.where("quota >= 1")
+    for _ in range(PASSES):
+        more = choose_up_to(free.join(chosen, ["key", "item"], "left_anti"), left)
+        chosen = _store(chosen.unionByName(more), "chosen")
+        used = _store(chosen.groupBy("key").agg(F.sum("size").alias("used")), "used")
+        left = share.join(used, "key", "left").select("key", (F.col("quota") - F.coalesce("used", F.lit(0))).alias("quota")).where("quota >= 1")
+    gaps = plan.select("key", "quota").join(used, "key", "left").select("key", (F.col("quota") - F.coalesce("used", F.lit(0))).alias("gap")).where("gap >= 0.5")
+    closing = held.join(F.broadcast(gaps), "key").groupBy("key").applyInPandas(_close_gap, "key array<string>, item long, size long")
+    chosen = chosen.unionByName(closing)
     extra = chosen.select(F.col("key").alias("pattern"), F.col("item").alias("doc_id"), F.lit(1).alias("extra"))
     return (items.join(F.broadcast(plan.withColumnRenamed("key", "pattern")), "pattern").join(extra, ["pattern", "doc_id"], "left")
             .select("doc_id", "size", "source_size", "target", (F.col("size") * (F.col("times") + F.coalesce("extra", F.lit(0)))).alias("taken")))
@@ -171,3 +204,6 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix of all documents, one and a half times their words, with source weights 3, 1, 2 in turn."""
     return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"), [3, 1, 2])
+
+
+ship_by_value(__name__)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
+import numpy as np
 import pytest
 from made_up import frame
 from pyspark.sql import functions as F
 
-from barlens.llm.mixing import mix_sources, route_patterns, source_targets
+from barlens.llm.mixing import closest_choice, mix_sources, route_patterns, source_targets
 
 
 def test_targets_stop_at_twice_a_source_and_are_shared_anew():
@@ -62,3 +64,39 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(i, "a b c") for i in range(20)]
     got = mix_sources(frame(spark, rows, repeat=rows), [1]).collect()
     assert len(got) == 40 and all(r.taken in (0, 3, 6) for r in got)
+
+
+def nearest_sum(sizes, wanted):
+    """By all subsets: the least distance that any sum has."""
+    return min(abs(sum(c) - wanted) for n in range(len(sizes) + 1) for c in combinations(sizes, n))
+
+
+def test_small_sources_come_as_near_as_their_documents_allow(spark):
+    rng = random.Random(8)
+    rows = [(s * 100 + i, "w " * int(rng.paretovariate(0.8) * 20), f"s{s:02}") for s in range(12) for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix_sources(docs, [3, 1, 2]).join(docs.select("doc_id", "source"), "doc_id").collect()
+    for source in {r.source for r in got}:
+        own = [r for r in got if r.source == source]
+        sizes, target = [r.size for r in own], own[0].target
+        assert abs(sum(r.taken for r in own) - target) <= nearest_sum(sizes, target % sum(sizes)) + 1
+
+
+def test_closest_choice_equals_the_best_subset():
+    rng = random.Random(3)
+    for _ in range(200):
+        sizes = [rng.randrange(1, 60) for _ in range(rng.randrange(1, 9))]
+        wanted = rng.randrange(1, 150)
+        chosen = closest_choice(np.array(sizes), wanted)
+        assert abs(int(np.array(sizes)[chosen].sum()) - wanted) == nearest_sum(sizes, wanted)
+
+
+def test_one_very_long_text_among_short_ones(spark):
+    rows = [(i, "w " * (1 + i % 30), "a" if i % 2 else "b") for i in range(3000)] + [(9000, "w " * 300_000, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix_sources(docs, [1, 3]).join(docs.select("doc_id", "source"), "doc_id").collect()
+    for source in "ab":
+        own = [r for r in got if r.source == source]
+        rest = sum(r.size for r in own if r.doc_id != 9000)
+        taken = sum(r.taken for r in own)
+        assert abs(taken - own[0].target) <= 1 or source == "a" and taken % 300_000 in (0, rest, 2 * rest)
