@@ -1,6 +1,7 @@
 """Language identification with n-gram filters that answer for all languages at once.
 
-The model is one bit-sliced Bloom filter: a slot holds a bitmask with a bit per language, and
+The model is one bit-sliced Bloom filter: a slot holds a mask with a bit per language, in as many
+words as the languages need, and
 the masks at an n-gram's slots, combined with AND, name the languages that the n-gram marks.
 A text's n-grams are looked up, the hits are counted per language, the hits expected from false
 positives alone are taken off, and the language with the largest count wins.
@@ -22,12 +23,12 @@ from barlens.llm.words import chunks, mix, text_buffers
 from barlens.session import fresh_dir
 
 HASHES = 3
-MAX_LANGUAGES = 64
+WORD = 64
 UNKNOWN = "und"
 
 
 class LanguageFilters(NamedTuple):
-    """Languages by bit, the masks by slot, and each language's false positive rate."""
+    """Languages by bit, the masks by slot (a row for every 64 languages), and each language's false positive rate."""
 
     languages: list[str]
     masks: np.ndarray
@@ -77,20 +78,20 @@ def _slots(keys: np.ndarray, size: int) -> list[np.ndarray]:
 def build_filters(counts: pd.DataFrame, totals: dict[str, int], least_share: float) -> LanguageFilters:
     """Filters from columns ``gram``, ``lang`` and ``n``: an n-gram marks the languages that hold ``least_share`` of its rate."""
     languages = sorted(totals)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a mask has room for {MAX_LANGUAGES}")
     keys, row = np.unique(counts["gram"].to_numpy(np.int64), return_inverse=True)
     rate = np.zeros((len(keys), len(languages)))
     column = counts["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64)
     np.add.at(rate, (row, column), counts["n"].to_numpy(float))
     rate /= np.array([max(totals[x], 1) for x in languages])
     marks = rate >= least_share * rate.sum(axis=1, keepdims=True)
-    mask = (marks.astype(np.uint64) << np.arange(len(languages), dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
     size = 1 << min(20, max(10, int(len(keys) * 8).bit_length()))
-    masks = np.zeros(size, np.uint64)
-    for slot in _slots(keys, size):
-        np.bitwise_or.at(masks, slot, mask)
-    filled = np.array([((masks >> np.uint64(i)) & np.uint64(1)).mean() for i in range(len(languages))])
+    masks = np.zeros((-(-len(languages) // WORD), size), np.uint64)
+    for part, words in enumerate(masks):
+        some = marks[:, part * WORD:(part + 1) * WORD]
+        mask = (some.astype(np.uint64) << np.arange(some.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+        for slot in _slots(keys, size):
+            np.bitwise_or.at(words, slot, mask)
+    filled = np.array([((masks[i // WORD] >> np.uint64(i % WORD)) & np.uint64(1)).mean() for i in range(len(languages))])
     return LanguageFilters(languages, masks, filled ** HASHES)
 
 
@@ -118,7 +119,7 @@ def train_language_filters(labelled: DataFrame, least_share: float = 0.5, max_gr
 
 def _predict_task(shared):
     def run(batches):
-        model: LanguageFilters = shared.value
+        model = LanguageFilters(*shared.value)
         n = len(model.languages)
         for batch in batches:
             data, offsets = text_buffers(batch.column(1))
@@ -127,12 +128,13 @@ def _predict_task(shared):
                 part, begin = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
                 keys, first = grams(part, begin)
                 latin = np.diff(np.concatenate(([0], np.cumsum((part | 32) - np.uint8(97) < 26)))[begin]) > 0
-                found = np.full(len(keys), ~np.uint64(0))
-                for slot in _slots(keys, len(model.masks)):
-                    found &= model.masks[slot]
+                found = np.full((len(model.masks), len(keys)), ~np.uint64(0))
+                for slot in _slots(keys, model.masks.shape[1]):
+                    for part, row in zip(found, model.masks):
+                        part &= row[slot]
                 hits = np.zeros((hi - lo, n))
                 for i in range(n):
-                    running = np.concatenate(([0], np.cumsum((found >> np.uint64(i)) & np.uint64(1))))
+                    running = np.concatenate(([0], np.cumsum((found[i // WORD] >> np.uint64(i % WORD)) & np.uint64(1))))
                     hits[:, i] = running[first[1:]] - running[first[:-1]]
                 hits = np.maximum(hits - np.diff(first)[:, None] * model.false_rate, 0) / (1 - np.minimum(model.false_rate, 0.99))
                 share = (hits + 0.01) / (hits + 0.01).sum(axis=1, keepdims=True) if n else hits
@@ -159,7 +161,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilters) -> DataFrame:
     Reads ``doc_id`` and ``text``, whole, and ignores other columns.  A text that is NULL or has no
     letter is ``und`` with score 0.  Ties go to the first language in alphabetical order.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _predict_task(shared), "doc_id long, lang_pred string, score double, known double")
 

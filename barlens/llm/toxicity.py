@@ -149,7 +149,7 @@ def machine_scores(m: FactorizationMachine, h: np.ndarray, owner: np.ndarray, n:
 
 def _score_task(shared):
     def run(batches):
-        model, hasher = shared.value, letter_hasher()
+        model, hasher = FactorizationMachine(*shared.value), letter_hasher()
         for batch in batches:
             data, offsets = text_buffers(batch.column(1))
             scores = [machine_scores(model, *term_features(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo], hasher), hi - lo)
@@ -163,7 +163,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
     Reads ``doc_id`` and ``text`` and ignores other columns.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_score_task(shared), "doc_id long, score double")
 
 

@@ -68,15 +68,29 @@ def test_filters_hold_every_marked_gram():
     assert 0 <= model.false_rate[0] < 0.05
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    rng = random.Random(6)
+    letters = {f"l{i:03}": [chr(0x4E00 + 40 * i + k) for k in range(40)] for i in range(100)}
+    text = lambda lang: "".join(rng.choice(letters[lang]) for _ in range(80))
+    model = train_language_filters(spark.createDataFrame([(text(lang), lang) for lang in letters for _ in range(12)], "text string, lang string"))
+    held = [(i, text(lang)) for i, lang in enumerate(letters)]
+    got = {r.doc_id: r.lang_pred for r in identify_languages(frame(spark, held), model).collect()}
+    assert sum(got[i] == lang for i, lang in enumerate(letters)) >= 97
+
+
 def toxic_rows(n: int, seed: int):
-    """Made-up texts that are toxic only where the word for a group meets the word for an insult."""
+    """Made-up texts that are toxic only where a group's word meets the insult meant for it.
+
+    Each of the four words is in as many toxic as clean texts among those with a group and an insult, so no
+    weights for single words can tell them apart.
+    """
     rng, rows = random.Random(seed), []
     for i in range(n):
         words = [f"w{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}" for _ in range(rng.randrange(5, 40))]
-        group, insult = rng.random() < 0.5, rng.random() < 0.5
-        words += ["grouppy"] * group + ["insulty"] * insult
+        group, insult = rng.randrange(4), rng.randrange(4)
+        words += [["grouppy"], ["tribely"], [], []][group] + [["insulty"], ["scornly"], [], []][insult]
         rng.shuffle(words)
-        rows.append((i, " ".join(words), int(group and insult)))
+        rows.append((i, " ".join(words), int(group == insult < 2)))
     return rows
 
 
@@ -85,6 +99,9 @@ def test_pairs_of_terms_decide_toxicity(spark):
     held = toxic_rows(600, 2)
     got = {r.doc_id: r.score for r in score_toxicity(frame(spark, [r[:2] for r in held]), model).collect()}
     assert np.mean([(got[i] >= 0.5) == bool(toxic) for i, _, toxic in held]) > 0.97
+    mixed = [(800, "wab grouppy wcd scornly"), (801, "wab tribely wcd insulty"), (802, "wab grouppy wcd insulty"), (803, "wab tribely wcd scornly")]
+    got = {r.doc_id: r.score >= 0.5 for r in score_toxicity(frame(spark, mixed), model).collect()}
+    assert [got[i] for i, _ in mixed] == [False, False, True, True]
 
 
 def test_toxicity_of_odd_rows(spark):
