@@ -149,6 +149,9 @@ def open_exposure(scored_rn: DataFrame, keys: Sequence[str], hold: int) -> DataF
 def first_touch(scored_rn: DataFrame, keys: Sequence[str], params: StrategyParams = StrategyParams()) -> DataFrame:
     """Triple-barrier exit per trade: first later bar reaching take-profit or stop, else the time exit.
 
+    ``exit_bars`` is the number of rows the trade is held (``hold`` while it is open), and
+    ``passed_signals`` the number of signals strictly inside that time.
+
     The next ``hold`` surviving rows are gathered with ``lead`` into an array and searched
     with higher-order functions, so no join and no per-row Python.
     """
@@ -156,7 +159,8 @@ def first_touch(scored_rn: DataFrame, keys: Sequence[str], params: StrategyParam
     p = params
 
     def build(df: DataFrame, w: Window) -> DataFrame:
-        later = F.array(*[F.struct(F.lead("ts", k).over(w).alias("ts"),
+        later = F.array(*[F.struct(F.lit(k).alias("k"), F.lead("ts", k).over(w).alias("ts"),
+                                   F.lead("signal", k).over(w).alias("signal"),
                                    F.lead(F.col("high").cast("double"), k).over(w).alias("high"),
                                    F.lead(F.col("low").cast("double"), k).over(w).alias("low"),
                                    F.lead(F.col("close").cast("double"), k).over(w).alias("close"))
@@ -187,6 +191,9 @@ def first_touch(scored_rn: DataFrame, keys: Sequence[str], params: StrategyParam
     ret = (F.when(reason == "stop", -F.col("sl_dist")).when(reason == "take_profit", F.col("tp_dist"))
            .when(reason == "time", (last["close"] - e) * F.col("signal")))
     exit_ts = F.when(hit.isNotNull(), hit["ts"]).when(reason == "time", last["ts"])
+    exit_bars = F.coalesce(hit["k"], F.lit(p.hold))
+    inside = F.filter("_later", lambda r: (r["signal"] != 0) & (exit_ts.isNull() | (r["k"] < exit_bars)))
     return (d.withColumn("reason", reason).withColumn("ret", ret + F.lit(0.0)).withColumn("exit_ts", exit_ts)
+            .withColumn("exit_bars", exit_bars).withColumn("passed_signals", F.size(inside).cast("long"))
             .withColumn("net", F.col("ret") - p.spread)
             .drop("_later", "_tp", "_sl", "_hit"))

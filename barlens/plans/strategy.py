@@ -316,9 +316,8 @@ def open_trade_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.open_exposure(scored, KEYS, DEFAULTS.hold).select(*KEYS, "ts", "open_trades", "net_position")
 
 
-def first_touch_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = scored_frame(spark, data_dir, keep_rn=True)
-    return ST.first_touch(scored, KEYS, DEFAULTS)
+def first_touch_frame(spark: SparkSession, data_dir: str, params: ST.StrategyParams = DEFAULTS) -> DataFrame:
+    return ST.first_touch(scored_frame(spark, data_dir, params, keep_rn=True), KEYS, params)
 
 
 def first_touch_exits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,29 +390,35 @@ FROM ({SCORED_BARS_STANDIN_SQL}) s
 WINDOW w AS ({_W} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
 
-_LEADS = ",\n".join(
-    f"lead(ts, {k}) OVER ({_W}) AS ts{k}, lead(high::DOUBLE, {k}) OVER ({_W}) AS h{k}, "
-    f"lead(low::DOUBLE, {k}) OVER ({_W}) AS l{k}, lead(close::DOUBLE, {k}) OVER ({_W}) AS c{k}"
-    for k in range(1, 6))
-_TP = {k: f"(ts{k} IS NOT NULL AND CASE WHEN signal = 1 THEN h{k} >= close::DOUBLE + atr "
-          f"ELSE l{k} <= close::DOUBLE - atr END)" for k in range(1, 6)}
-_SL = {k: f"(ts{k} IS NOT NULL AND CASE WHEN signal = 1 THEN l{k} <= close::DOUBLE - atr "
-          f"ELSE h{k} >= close::DOUBLE + atr END)" for k in range(1, 6)}
-_HIT = "CASE " + " ".join(f"WHEN {_TP[k]} OR {_SL[k]} THEN {k}" for k in range(1, 6)) + " END"
 
-# first_touch_exits (defaults): first of the next five rows reaching a barrier, else the time exit.
-FIRST_TOUCH_EXITS_SQL = f"""
-SELECT feed_id, symbol, ts, exit_ts, reason, ret, ret - 0.0001 AS net FROM (
-  SELECT feed_id, symbol, ts,
-         CASE {" ".join(f"WHEN hit = {k} THEN ts{k}" for k in range(1, 6))} WHEN ts5 IS NOT NULL THEN ts5 END AS exit_ts,
-         CASE {" ".join(f"WHEN hit = {k} AND {_SL[k]} THEN 'stop'" for k in range(1, 6))}
-              WHEN hit IS NOT NULL THEN 'take_profit' WHEN ts5 IS NOT NULL THEN 'time' ELSE 'open' END AS reason,
-         CASE {" ".join(f"WHEN hit = {k} AND {_SL[k]} THEN -atr" for k in range(1, 6))}
-              WHEN hit IS NOT NULL THEN atr WHEN ts5 IS NOT NULL THEN (c5 - close::DOUBLE) * signal END + 0.0 AS ret
-  FROM (SELECT *, {_HIT} AS hit FROM (SELECT s.*, {_LEADS} FROM ({_scored_sql(ranges=True)}) s) a WHERE signal <> 0) b
+
+def _first_touch_sql(scored_sql: str, hold: int = 5, tp: float = 1.0, sl: float = 1.0) -> str:
+    """Exit of each signal of a scored table with highs and lows; ``tp`` and ``sl`` are multiples of ``atr``."""
+    ks = range(1, hold + 1)
+    leads = ", ".join(
+        f"lead(ts, {k}) OVER ({_W}) AS ts{k}, lead(high::DOUBLE, {k}) OVER ({_W}) AS h{k}, "
+        f"lead(low::DOUBLE, {k}) OVER ({_W}) AS l{k}, lead(close::DOUBLE, {k}) OVER ({_W}) AS c{k}" for k in ks)
+    gain = {k: f"(ts{k} IS NOT NULL AND CASE WHEN signal = 1 THEN h{k} >= close::DOUBLE + atr * {tp} "
+               f"ELSE l{k} <= close::DOUBLE - atr * {tp} END)" for k in ks}
+    stop = {k: f"(ts{k} IS NOT NULL AND CASE WHEN signal = 1 THEN l{k} <= close::DOUBLE - atr * {sl} "
+               f"ELSE h{k} >= close::DOUBLE + atr * {sl} END)" for k in ks}
+    hit = "CASE " + " ".join(f"WHEN {gain[k]} OR {stop[k]} THEN {k}" for k in ks) + " END"
+    return f"""
+SELECT feed_id, symbol, ts, signal, close, exit_ts, reason, ret, ret - 0.0001 AS net FROM (
+  SELECT feed_id, symbol, ts, signal, close,
+         CASE {" ".join(f"WHEN hit = {k} THEN ts{k}" for k in ks)} WHEN ts{hold} IS NOT NULL THEN ts{hold} END AS exit_ts,
+         CASE {" ".join(f"WHEN hit = {k} AND {stop[k]} THEN 'stop'" for k in ks)}
+              WHEN hit IS NOT NULL THEN 'take_profit' WHEN ts{hold} IS NOT NULL THEN 'time' ELSE 'open' END AS reason,
+         CASE {" ".join(f"WHEN hit = {k} AND {stop[k]} THEN -(atr * {sl})" for k in ks)}
+              WHEN hit IS NOT NULL THEN atr * {tp} WHEN ts{hold} IS NOT NULL THEN (c{hold} - close::DOUBLE) * signal END + 0.0 AS ret
+  FROM (SELECT *, {hit} AS hit FROM (SELECT s.*, {leads} FROM ({scored_sql}) s) a WHERE signal <> 0) b
 ) c
 """
 
+
+# first_touch_exits (defaults): first of the next five rows reaching a barrier, else the time exit.
+FIRST_TOUCH_EXITS_SQL = f"SELECT feed_id, symbol, ts, exit_ts, reason, ret, net FROM ({_first_touch_sql(_scored_sql(ranges=True))}) x"
+
 # barrier_outcome_stats: trades, mean and total net per exit reason and series.
 BARRIER_OUTCOME_STATS_SQL = f"""
 SELECT feed_id, symbol, reason, count(*) AS trades, avg(net) AS avg_net, sum(net) AS total_net,
