@@ -156,11 +156,3 @@ def quarantine(raw: DataFrame, instruments: DataFrame) -> DataFrame:
               .otherwise(rule))
     return (ranked.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("feed_id", "symbol", "ts", *BAR_COLS, "file_id", "loaded_at", "reason"))
-
-
-def latest_bar_versions(raw: DataFrame) -> DataFrame:
-    """Current version per bar key with version and file counts; values as stored (NaN kept)."""
-    d = with_canonical_symbol(raw).where(F.col("ts").isNotNull())
-    return pick_version(d, latest=True, extra_aggs=(
-        F.count(F.lit(1)).alias("versions"), F.count_distinct("file_id").alias("files"))).select(
-        "feed_id", "symbol", "ts", *BAR_COLS, "file_id", "loaded_at", "versions", "files")

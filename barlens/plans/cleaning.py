@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlens.operators import clean as C
+from barlens.operators import versions as V
 from barlens.session import cut_lineage, fresh_dir
 from barlens.sources import tables as T
 from barlens.sources.sinks import write_parquet
@@ -120,6 +121,28 @@ SELECT feed_id, symbol, ts, open, high, low, close, volume, file_id, loaded_at,
 WHERE rk = 1
 """
 
+# bar_version_history: deliveries that change a bar, each current until the next one.
+BAR_VERSION_HISTORY_SQL = """
+WITH v AS (
+  SELECT feed_id, upper(trim(symbol)) AS symbol, ts, loaded_at, file_id,
+         CASE WHEN NOT isnan(open) THEN open + 0 END AS open, CASE WHEN NOT isnan(high) THEN high + 0 END AS high,
+         CASE WHEN NOT isnan(low) THEN low + 0 END AS low, CASE WHEN NOT isnan(close) THEN close + 0 END AS close,
+         CASE WHEN NOT isnan(volume) THEN volume + 0 END AS volume
+  FROM raw_bars WHERE ts IS NOT NULL
+), d AS (
+  SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY feed_id, symbol, ts, loaded_at, file_id
+    ORDER BY open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST) = 1
+), c AS (
+  SELECT *, row_number() OVER k AS n, lag(open) OVER k AS o, lag(high) OVER k AS h, lag(low) OVER k AS l, lag(close) OVER k AS c, lag(volume) OVER k AS w
+  FROM d WINDOW k AS (PARTITION BY feed_id, symbol, ts ORDER BY loaded_at, file_id)
+)
+SELECT feed_id, symbol, ts, row_number() OVER k AS version, loaded_at AS known_from, lead(loaded_at) OVER k AS known_to,
+       file_id, open, high, low, close, volume
+FROM c WHERE n = 1 OR open IS DISTINCT FROM o OR high IS DISTINCT FROM h OR low IS DISTINCT FROM l
+  OR close IS DISTINCT FROM c OR volume IS DISTINCT FROM w
+WINDOW k AS (PARTITION BY feed_id, symbol, ts ORDER BY loaded_at, file_id)
+"""
+
 
 def clean_bar_frame(spark: SparkSession, data_dir: str, latest: bool = True, keep_chunk: bool = False,
                     materialize: bool = False) -> DataFrame:
@@ -153,7 +176,15 @@ def quarantine_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.latest_bar_versions(T.raw_bars(spark, data_dir))
+    """Merge the landing area into a new keyed bar table and return the table as stored."""
+    path = fresh_dir(spark, "current_bars")
+    V.upsert_bars(spark, T.raw_bars(spark, data_dir), 0, path)
+    return V.current_bars(spark, path)
+
+
+def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every delivered bar and when it was current."""
+    return V.version_history(T.raw_bars(spark, data_dir))
 
 
 def forward_fill_bars(spark: SparkSession, data_dir: str) -> DataFrame:
