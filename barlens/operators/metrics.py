@@ -34,7 +34,12 @@ def max_drawdown(trades: DataFrame, keys: Sequence[str], pnl: str = "net_pnl",
                  order: Sequence[str] = ("ts",)) -> DataFrame:
     """Per series: lowest ``cum - peak`` over its non-NULL trade PnL in order (peak starts at the first trade)."""
     keys = list(keys)
-    days = _day_drawdowns(trades, keys, pnl, list(order))
+    return drawdown_of_chunks(_day_drawdowns(trades, keys, pnl, list(order)), keys)
+
+
+def drawdown_of_chunks(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Maximum drawdown per series from its chunks' ``_sum``, ``_hi``, ``_lo`` and ``_own``, in the order of ``_chunk``."""
+    keys = list(keys)
     earlier = Window.partitionBy(*keys).orderBy(S.CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("_sum").over(earlier), F.lit(0.0))
     days = days.withColumn("_off", offset)
