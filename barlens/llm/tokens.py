@@ -42,7 +42,6 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
         self.control = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.any_control = re.compile(b"|".join(re.escape(t.encode()) for t in self.control) or b"(?!)")
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
@@ -53,7 +52,7 @@ class TextEncoder:
         self.mark[list(b".,;:!?")] = True
         self.sign[33:127] = True
 
-    def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _pieces(self, data: np.ndarray, offsets: np.ndarray, control: list[str]) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = (data[:-1] == 32) & self.safe[data[1:]]
         letter = self.letter[data]
@@ -63,21 +62,20 @@ class TextEncoder:
         cut[line] = cut[line + 1] = True
         full = offsets[1:] > offsets[:-1]
         cut[offsets[1:][full] - 1] = False
-        for m in self.any_control.finditer(memoryview(data)):
+        for m in re.finditer("|".join(map(re.escape, control)).encode(), data.tobytes()) if control else ():
             text = np.searchsorted(offsets, m.start(), "right") - 1
             cut[offsets[text] + 1:offsets[text + 1]] = False
         cut[offsets[:-1][full]] = True
         return np.flatnonzero(cut[:-1])
 
-    def _distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _distinct(self, pieces: pa.Array, control: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all distinct pieces in a row, and where each piece's begin."""
         sizes = np.diff(np.frombuffer(pieces.buffers()[1], np.int32)[:len(pieces) + 1])
         firsts = np.frombuffer(pieces.buffers()[2], np.uint8)[np.frombuffer(pieces.buffers()[1], np.int32)[:len(pieces)]]
         seconds = np.frombuffer(pieces.buffers()[2], np.uint8)[np.minimum(np.frombuffer(pieces.buffers()[1], np.int32)[:len(pieces)] + 1, max(int(sizes.sum()) - 1, 0))]
         chained = (firsts == 32) & (sizes > 1) & self.safe[seconds]
-        if self.any_control.search(memoryview(pieces.buffers()[2])):
-            for t in self.control:
-                chained &= ~pc.match_substring(pieces, t).to_numpy(zero_copy_only=False)
+        for t in control:
+            chained &= ~pc.match_substring(pieces, t).to_numpy(zero_copy_only=False)
         counts, parts = np.zeros(len(pieces), np.int64), []
         order = np.concatenate((np.flatnonzero(chained), np.flatnonzero(~chained)))
         joined = np.flatnonzero(chained)
@@ -105,11 +103,13 @@ class TextEncoder:
         data, offsets = text_buffers(texts)
         for a, b in chunks(offsets, 48_000_000):
             block, local = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-            begins = self._pieces(block, local)
+            whole = block.tobytes()
+            control = [t for t in self.control if t.encode() in whole]
+            begins = self._pieces(block, local, control)
             bounds = np.concatenate((begins, [len(block)])).astype(np.int32)
-            pieces = pa.Array.from_buffers(pa.string(), len(begins), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(block))])
+            pieces = pa.Array.from_buffers(pa.string(), len(begins), [None, pa.py_buffer(bounds), pa.py_buffer(whole)])
             coded = pieces.dictionary_encode()
-            ids, (starts, counts) = self._distinct(coded.dictionary)
+            ids, (starts, counts) = self._distinct(coded.dictionary, control)
             code = coded.indices.to_numpy()
             first = np.searchsorted(begins, local)
             for lo, hi in chunks(local):
