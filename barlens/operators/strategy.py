@@ -78,24 +78,27 @@ def scorable_bars(bars: DataFrame, keys: Sequence[str], n: int, scorer: Scorer =
     return S.sequence(scorer(d), keys)
 
 
-def score(bars: DataFrame, keys: Sequence[str] = S.BAR_KEYS, params: StrategyParams = StrategyParams(),
-          scorer: Scorer = standin_scorer, long_gate: bool = False, keep_rn: bool = False) -> DataFrame:
-    """Scored bars: features, ``prob``, ``signal``, time-exit ``raw_ret``, ``clipped`` and ``net_pnl``."""
-    keys = list(keys)
+def with_exit_close(scorable: DataFrame, keys: Sequence[str], hold: int) -> DataFrame:
+    """Add ``exit_close``, the close ``hold`` surviving rows later; it does not depend on any probability."""
+    return S.over_blocks(scorable, keys, 0, hold, lambda df, w: df.withColumn("exit_close", F.lead(F.col("close").cast("double"), hold).over(w)),
+                         keep_block=True)
+
+
+def with_results(d: DataFrame, params: StrategyParams, long_gate: bool = False) -> DataFrame:
+    """Signals of bars that have ``prob`` and ``exit_close``, and what each trade returns."""
     p = params
-    d = scorable_bars(bars, keys, p.n, scorer)
     d = d.withColumn("signal", entry_signal(F.col("z"), F.col("prob"), p.z_thr, p.p_min, long_gate))
+    d = d.withColumns({"raw_ret": (F.col("exit_close") - F.col("close").cast("double")) * F.col("signal"),
+                       "tp_dist": F.col("atr") * p.tp_mult, "sl_dist": F.col("atr") * p.sl_mult})
+    d = d.withColumn("clipped", clip_return(F.col("raw_ret"), F.col("sl_dist"), F.col("tp_dist")))
+    return d.withColumn("net_pnl", net_pnl(F.col("clipped"), F.col("signal"), p.spread)).drop("exit_close")
 
-    def build(df: DataFrame, w: Window) -> DataFrame:
-        close = F.col("close").cast("double")
-        exit_close = F.lead(close, p.hold).over(w)
-        return df.withColumn("raw_ret", (exit_close - close) * F.col("signal"))
 
-    d = S.over_blocks(d, keys, 0, p.hold, build, keep_block=True)
-    d = d.withColumns({
-        "tp_dist": F.col("atr") * p.tp_mult, "sl_dist": F.col("atr") * p.sl_mult})
-    d = d.withColumn("clipped", clip_return(F.col("raw_ret"), F.col("sl_dist"), F.col("tp_dist")))
-    d = d.withColumn("net_pnl", net_pnl(F.col("clipped"), F.col("signal"), p.spread))
+def score(bars: DataFrame, keys: Sequence[str] = S.BAR_KEYS, params: StrategyParams = StrategyParams(),
+          scorer: Scorer = standin_scorer, long_gate: bool = False, keep_rn: bool = False) -> DataFrame:
+    """Scored bars: features, ``prob``, ``signal``, time-exit ``raw_ret``, ``clipped`` and ``net_pnl``."""
+    keys = list(keys)
+    d = with_results(with_exit_close(scorable_bars(bars, keys, params.n, scorer), keys, params.hold), params, long_gate)
     return d if keep_rn else d.drop(S.RN, S.CHUNK)
 
 
