@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlens import series as S
@@ -101,6 +101,13 @@ def add_features(bars: DataFrame, keys: Sequence[str], features: Iterable[str],
     return out if sequenced else out.drop(S.RN)
 
 
+def trailing_zscore(close: Column, w: Window, n: int) -> dict[str, Column]:
+    """The scoring features ``z`` and ``atr`` of a price over its last ``n`` rows."""
+    frame = w.rowsBetween(-(n - 1), 0)
+    spread = S.full(F.stddev_samp, close, frame, n)
+    return {"z": F.when(spread != 0, (close - S.full(F.avg, close, frame, n)) / spread), "atr": spread}
+
+
 def training_features(bars: DataFrame, keys: Sequence[str], n: int = 20, h: int = 10,
                       feature_set: str = "prior", with_known: bool = False) -> DataFrame:
     """``z_score, atr, hour, day_of_week, target`` per bar, before any filtering.
