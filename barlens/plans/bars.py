@@ -8,6 +8,7 @@ from barlens import series as S
 from barlens.operators import bars as B
 from barlens.operators import features as FE
 from barlens.plans.cleaning import CLEAN_BARS_SQL, clean_bar_frame
+from barlens.session import write_once
 
 # resample_ohlcv (width 5): first open, max high, min low, last close, summed volume per bucket.
 RESAMPLE_OHLCV_SQL = f"""
@@ -39,8 +40,11 @@ FROM ({MULTI_TIMEFRAME_BARS_SQL}) m
 
 
 def multi_timeframe_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy four-timeframe bars from the landing tables."""
-    return B.multi_timeframe_bars(clean_bar_frame(spark, data_dir))
+    """Four-timeframe bars from the landing tables, built from clean bars that are written first.
+
+    The bars themselves are written too: numbering them reads them twice.
+    """
+    return write_once(B.multi_timeframe_bars(write_once(clean_bar_frame(spark, data_dir), "clean_bars")), "timeframe_bars")
 
 
 def resample_ohlcv(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
