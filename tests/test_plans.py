@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from barlens.operators import clean as C
+from barlens.operators import features as FE
 from barlens.plans import bars as B
 from barlens.sources import tables as T
 
@@ -19,3 +22,10 @@ def test_filling_keeps_the_order_of_the_version_pick(spark, small_dir):
 
 def test_timeframe_bars_are_read_from_storage(spark, small_dir):
     assert not [f for f in B.multi_timeframe_frame(spark, small_dir).inputFiles() if "raw_bars" in f]
+
+
+def test_calendar_features_need_no_shuffle(spark):
+    bars = spark.createDataFrame([(1, "AAABBB", dt.datetime(2024, 1, 3, 7, 30), 1.0)], "feed_id long, symbol string, ts timestamp_ntz, close double")
+    out = FE.add_features(bars, ["feed_id", "symbol"], {"hour", "day_of_week"})
+    assert "Exchange" not in physical_plan(out)
+    assert [(r.hour, r.day_of_week) for r in out.collect()] == [(7, 2)]
