@@ -4,28 +4,47 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from barlens.operators import clean as C
 from barlens.operators import features as FE
 from barlens.plans import bars as B
 from barlens.sources import tables as T
+from barlens.streaming.live import RAW_SCHEMA
+
+OPEN = dt.datetime(2024, 1, 3, 7, 30)
+
+
+@pytest.fixture
+def landing(spark, tmp_path) -> str:
+    """Three bars of one made-up series; the second was delivered twice."""
+    lines = [("AAABBB", 1, OPEN + dt.timedelta(minutes=m), 1.0, 2.0, 0.5, close, 10.0, file, OPEN + dt.timedelta(days=file))
+             for m, close, file in [(0, 1.0, 1), (1, 1.25, 1), (1, 1.5, 2), (2, 1.75, 1)]]
+    spark.createDataFrame(lines, RAW_SCHEMA).write.parquet(f"{tmp_path}/raw_bars.parquet")
+    spark.createDataFrame([("AAABBB", dt.datetime(2020, 1, 1))], "symbol string, listed_at timestamp_ntz").write.parquet(f"{tmp_path}/instruments.parquet")
+    return str(tmp_path)
 
 
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_filling_keeps_the_order_of_the_version_pick(spark, small_dir):
-    raw, instruments = T.raw_bars(spark, small_dir), T.instruments(spark, small_dir)
-    plan = physical_plan(C.kept_versions(raw, instruments))
-    assert plan.count("Sort [") == 1 and "SortAggregate" not in plan
+def test_versions_are_picked_with_one_sort(spark, landing):
+    raw, instruments = T.raw_bars(spark, landing), T.instruments(spark, landing)
+    kept = C.kept_versions(raw, instruments)
+    assert physical_plan(kept).count("Sort [") == 1 and "SortAggregate" not in physical_plan(kept)
+    assert sorted(r.close for r in kept.collect()) == [1.0, 1.5, 1.75]
+    assert sorted(r.close for r in C.kept_versions(raw, instruments, latest=False).collect()) == [1.0, 1.25, 1.75]
 
 
-def test_timeframe_bars_are_read_from_storage(spark, small_dir):
-    assert not [f for f in B.multi_timeframe_frame(spark, small_dir).inputFiles() if "raw_bars" in f]
+def test_timeframe_bars_are_read_from_storage(spark, landing):
+    bars = B.multi_timeframe_frame(spark, landing)
+    assert bars.where("timeframe = '1min'").count() == 2
+    assert not [f for f in bars.inputFiles() if "raw_bars" in f]
 
 
 def test_calendar_features_need_no_shuffle(spark):
-    bars = spark.createDataFrame([(1, "AAABBB", dt.datetime(2024, 1, 3, 7, 30), 1.0)], "feed_id long, symbol string, ts timestamp_ntz, close double")
+    bars = spark.createDataFrame([(1, "AAABBB", OPEN, 1.0)], "feed_id long, symbol string, ts timestamp_ntz, close double")
     out = FE.add_features(bars, ["feed_id", "symbol"], {"hour", "day_of_week"})
     assert "Exchange" not in physical_plan(out)
     assert [(r.hour, r.day_of_week) for r in out.collect()] == [(7, 2)]
