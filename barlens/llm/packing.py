@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from barlens.functions.shipping import ship_by_value
 from barlens.llm.tokens import TextEncoder, tokenizer_json
 
+TEXT_AT_ONCE = 4_000_000  # bytes; the ids of a whole batch are held besides
+
 
 class OpenSequences:
     """At most ``most`` open sequences of ``capacity`` tokens."""
@@ -65,7 +67,7 @@ def _pack_task(content: str, capacity: int, end_id: int, most: int):
         encoder = TextEncoder(content)
         bins = OpenSequences(capacity, most, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            blocks = list(encoder.encode(batch.column(1), end_id))
+            blocks = list(encoder.encode(batch.column(1), end_id, TEXT_AT_ONCE))
             if not blocks:
                 continue
             sizes = np.concatenate([np.diff(ends) for _, _, _, ends in blocks])

@@ -98,10 +98,13 @@ class TextEncoder:
         starts[order] = np.cumsum(counts[order]) - counts[order]
         return np.concatenate(parts) if parts else np.zeros(0, np.uint32), np.stack((starts, counts))
 
-    def encode(self, texts: pa.Array, end_id: int | None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Ranges of texts with their ids in a row and the offsets of each text; ``end_id`` closes every text."""
+    def encode(self, texts: pa.Array, end_id: int | None, at_once: int = 48_000_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Ranges of texts with their ids in a row and the offsets of each text; ``end_id`` closes every text.
+
+        About ``at_once`` bytes of text are cut into pieces together; working memory is a multiple of them.
+        """
         data, offsets = text_buffers(texts)
-        for a, b in chunks(offsets, 48_000_000):
+        for a, b in chunks(offsets, at_once):
             block, local = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
             whole = block.tobytes()
             control = [t for t in self.control if t.encode() in whole]

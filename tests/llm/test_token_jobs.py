@@ -7,6 +7,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_up import documents, frame
 from tokenizers import Tokenizer
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from barlens.llm.packing import OpenSequences, pack_documents
 from barlens.llm.token_coder import decode_ids, encode_ids
 from barlens.llm.token_files import read_token_files, write_token_files
+from barlens.llm.tokens import TextEncoder, tokenizer_json
 
 TRICKY = ["it's  a test.\n\nNew line;x\n y", "a b c d", " lead", "trail ", "  ", "\n\n\n", "don't!?...ok", "x\r\ny\tz  w", "日本語 текст ñandú ×2 ÷3", "é.é,è", "<|endoftext|> </s>", " one <|endoftext|>", "a  <|endoftext|>, b. c  <|endoftext|><|endoftext|>", "<|endoftext|>", "no <|endoftext |>", "a1b2 3,4.5",
           "́ x ́y", "🙂 🙂🙂.", "ends.\n", ".\n.", "'s 's's"]
@@ -93,3 +95,10 @@ def test_coder_round_trip(n):
 def test_repeating_ids_take_little_room():
     ids = np.tile(np.arange(1000, dtype=np.uint32), 1000)
     assert len(encode_ids(ids, 50_000)) < len(ids) * 0.5
+
+
+def test_texts_encoded_in_small_parts_give_the_same_ids(tokenizer):
+    encoder = TextEncoder(tokenizer_json())
+    texts = pa.array([f"Line {i}, with a few words.\nAnd é more" for i in range(40)] + ["", None])
+    whole, parts = ([ids for _, _, ids, _ in encoder.encode(texts, 2, size)] for size in (48_000_000, 100))
+    assert len(parts) > len(whole) and np.array_equal(np.concatenate(whole), np.concatenate(parts))
