@@ -9,12 +9,14 @@ and counted again; full windows are compared only around what is left.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlens.functions.shipping import ship_by_value
 from barlens.llm.words import WordHasher, chunks, pair_hash, text_buffers
@@ -161,8 +163,9 @@ def _cut_task(window: int, digest_only: bool):
                     result.append(hashlib.sha256(b" ".join(words if not n else [w for w, d in zip(words, drop.tolist()) if not d])).hexdigest())
                 else:
                     result.append(cut_text(text, drop) if n else text)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size, pa.int64()), pa.array(gone, pa.int64()), pa.array(result, pa.string())],
-                                             ["doc_id", "n_words", "n_removed", "result"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(size, pa.int64()), pa.array(gone, pa.int64()), pa.array(result, pa.string()), *batch.columns[4:]],
+                ["doc_id", "n_words", "n_removed", "result", *batch.schema.names[4:]])
     return run
 
 
@@ -182,19 +185,20 @@ def _store(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, digest_only: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, digest_only: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Remove every word inside a run of ``window`` words that also starts earlier in the corpus.
 
     Earlier means a smaller doc_id, or the same document and an earlier start; runs are judged on
-    the input, not on what is left.  Reads ``doc_id`` and ``text``, ignores other columns, and
-    returns per document ``doc_id``, ``n_words``, ``n_removed`` and ``text``, what is left of it.
+    the input, not on what is left.  Reads ``doc_id`` and ``text``, and returns per document
+    ``doc_id``, ``n_words``, ``n_removed`` and ``text``, what is left of it.  The columns named in
+    ``keep`` follow unchanged, which spares a join of the texts with them; others are left out.
     With ``digest_only`` the last column is ``kept_sha256``, the digest of the kept words joined by
     one space.  NULL and empty texts have no words and stay as they are, as do texts shorter than
     ``window``.  A text whose words all repeat becomes empty.  ``doc_id`` names a document: rows
     that repeat one are the same document, not an earlier one, and lose the same words.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    named = texts.where("doc_id is not null")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *keep)
+    named = texts.where("doc_id is not null").select("doc_id", "text")
     sequences = _store(named.mapInArrow(_sequence_task, "doc_id long, n_words long, sequence binary").where(f"n_words >= {window}"), "sequences")
     firsts = sequences.groupBy("sequence").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = _store(sequences.join(firsts, "sequence").where("doc_id > first").select("doc_id").distinct(), "copies")
@@ -211,8 +215,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, digest_only: bool = False)
                     .groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
                     .select("doc_id", "starts", F.lit(False).alias("whole"))
                     .unionByName(copies.select("doc_id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("whole"))), "starts")
-    out = (texts.join(starts, "doc_id", "left").select("doc_id", "text", "starts", "whole")
-           .mapInArrow(_cut_task(window, digest_only), "doc_id long, n_words long, n_removed long, result string"))
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, result string")
+    out = (texts.join(starts, "doc_id", "left").select("doc_id", "text", "starts", "whole", *keep)
+           .mapInArrow(_cut_task(window, digest_only), StructType([*schema, *(docs.schema[c] for c in keep)])))
     return out.withColumnRenamed("result", "kept_sha256" if digest_only else "text")
 
 

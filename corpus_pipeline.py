@@ -38,9 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages of 50 words or more that an earlier document has; texts that lose every word go."""
-    left = remove_repeats(docs).where("n_removed < n_words or n_words = 0").select("doc_id", F.col("text").alias("_left")).dropDuplicates(["doc_id"])
-    return (docs.drop("text").join(left, "doc_id").withColumnRenamed("_left", "text").withColumn("n_chars", F.length("text").cast("long"))
-            .select(docs.columns))
+    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    left = remove_repeats(docs.where("doc_id is not null"), keep=rest).where("n_removed < n_words or n_words = 0")
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,3 +27,14 @@ def test_texts_in_a_language_not_learnt_are_dropped(spark):
     unknown = rows_of([(20, "совсем другие слова " * 30), (21, "совсем другие слова " * 30 + "text")], lang=None)
     got = CP.keep_known_languages(spark, spark.createDataFrame(docs + unknown, SCHEMA), "").collect()
     assert {r.doc_id: r.lang for r in got} == {0: "en", 1: "en", 2: "en", 10: "es"}
+
+
+def test_cutting_passages_keeps_other_columns_and_moves_texts_no_more_than_needed(spark, capsys):
+    passage = " ".join(f"p{i}" for i in range(60))
+    docs = rows_of([(1, f"first {passage}"), (3, "")], lang="en") + rows_of([(2, f"second {passage} end"), (4, passage)], lang="de", source="b")
+    got = CP.cut_repeated_passages(spark, spark.createDataFrame(docs, SCHEMA), "")
+    got.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
+    assert {r.doc_id: (r.text, r.lang, r.source, r.n_chars) for r in got.collect()} == {
+        1: (f"first {passage}", "en", "web", len(passage) + 6), 2: ("second end", "de", "b", 10), 3: ("", "en", "web", 0)}
