@@ -46,7 +46,7 @@ FROM k
 
 def executor_positions(spark: SparkSession, data_dir: str, params: ST.StrategyParams = PRESET) -> DataFrame:
     """Every position of the executor, materialised: side, exit, result and the signals it passed over meanwhile."""
-    trades = cut_lineage(first_touch_frame(spark, data_dir, params))
+    trades = cut_lineage(first_touch_frame(spark, data_dir, params, keep_rn=True))
     opened = R.one_position_at_a_time(trades, KEYS, params.hold)
     return cut_lineage(opened.withColumn("side", F.when(F.col("signal") == 1, "long").otherwise("short"))
                        .withColumnRenamed("passed_signals", "skipped").select(*POSITION_COLUMNS))

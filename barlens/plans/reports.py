@@ -69,7 +69,7 @@ def regime_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strategy's results on each series' calm, normal and turbulent days; trades count on their entry day."""
     clean = clean_bar_frame(spark, data_dir, keep_chunk=True, materialize=True)
     days = cut_lineage(day_regimes(clean))
-    trades = (ST.score(clean, KEYS).where(F.col("signal") != 0).select(*KEYS, "ts", "net_pnl", F.to_date("ts").alias("day"))
+    trades = (ST.signal_trades(clean, KEYS).select(*KEYS, "ts", "net_pnl", F.to_date("ts").alias("day"))
               .join(days.select(*KEYS, "day", "regime"), [*KEYS, "day"]))
     keys = [*KEYS, "regime"]
     groups = days.groupBy(*keys).agg(F.count(F.lit(1)).alias("days"), F.avg("volatility").alias("mean_volatility"))
