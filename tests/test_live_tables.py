@@ -106,3 +106,22 @@ def test_file_that_lands_after_its_cut_was_recorded(spark):
     got = IN.ingest_batches(spark, first.union(late), files, inst, cuts, root)
     _same(got, C.clean_bars(first.union(late), inst).select(*C.CLEAN_COLUMNS))
     assert got.count() == 2
+
+
+def test_lines_of_one_large_file_are_landed_in_several_parts(spark, tmp_path):
+    day = dt.datetime(2024, 1, 2)
+    lines = spark.range(20000).coalesce(1).select(
+        F.concat(F.lit("S"), F.col("id") % 40).alias("symbol"), F.lit(1).cast("long").alias("feed_id"), F.lit(day).cast("timestamp_ntz").alias("ts"),
+        *(F.rand(3).cast("float").alias(c) for c in ("open", "high", "low", "close", "volume")), F.col("id").alias("file_id"),
+        F.lit(day).cast("timestamp_ntz").alias("loaded_at"))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "50k"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        landed = L.land_batch(lines, str(tmp_path), 0)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert landed.count() == 20000
+    assert landed.select(F.input_file_name()).distinct().count() > 1
